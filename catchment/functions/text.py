@@ -1,0 +1,24 @@
+"""Text clean-up expressions."""
+
+from __future__ import annotations
+
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def squeeze_spaces(c: Column) -> Column:
+    """Trim surrounding white space and reduce inner runs of white space to one space."""
+    return F.trim(F.regexp_replace(c, r"\s+", " "))
+
+
+@F.pandas_udf("string")
+def _nfc(s: pd.Series) -> pd.Series:
+    return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else x)
+
+
+def nfc(c: Column) -> Column:
+    """Unicode NFC normal form (Spark has no built-in; an Arrow-batched helper)."""
+    return _nfc(c)
