@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from catchment.sql import cols, q, run
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
@@ -14,12 +15,12 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str, value_cols: l
     task in the exchange, however many copies it has.  Rows tied on
     ``order_col`` must carry equal values (copies), so any of them may stand.
     """
-    order = F.col(order_col)
-    picked = [F.max_by(F.col(c), order).alias(c) for c in value_cols]
-    return df.groupBy(*keys).agg(*picked, F.max(order).alias(order_col))
+    picked = ", ".join(f"max_by({q(c)}, {q(order_col)}) AS {q(c)}" for c in value_cols)
+    return run(f"SELECT {cols(keys)}, {picked}, max({q(order_col)}) AS {q(order_col)} "
+               f"FROM {{t}} GROUP BY {cols(keys)}", t=df)
 
 
 def first_per_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
     """The first row of each key in a stated order (``dropDuplicates`` keeps an arbitrary one)."""
-    w = Window.partitionBy(key).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return run(f"SELECT * EXCEPT (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {q(key)} "
+               f"ORDER BY {cols(order_by)}) AS _rn FROM {{t}}) WHERE _rn = 1", t=df)

@@ -2,80 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from catchment.sql import cols, lit, q, run
 
-def _missing(c: str) -> Column:
-    return F.col(c).isNull().cast("int")
 
+def _stack(names: list[str], value_of, label: str = "column_name", value: str = "value") -> str:
+    """``stack`` arguments that turn one row of per-column results into rows."""
+    parts = ", ".join(f"{lit(n)}, {value_of(n)}" for n in names)
+    return f"stack({len(names)}, {parts}) AS ({q(label)}, {q(value)})"
 
-def long_form(row: DataFrame, cols: list[str], name: str, value: str) -> DataFrame:
-    """Unpivot a one-row-per-group aggregate into ``(name, value)`` rows; nulls are kept."""
-    ids = [c for c in row.columns if c not in cols]
-    return row.unpivot(ids, cols, name, value)
 
-
-def missing_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Missing count per column, one aggregate pass: ``column_name, missing_count, n_rows``."""
-    agg = df.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return long_form(agg, cols, "column_name", "missing_count")
+def missing_counts(df: DataFrame, names: list[str]) -> DataFrame:
+    """Missing count per column in one aggregate pass: ``column_name, missing_count, n_rows``."""
+    aggs = ", ".join(f"count_if({q(c)} IS NULL) AS {q('m_' + c)}" for c in names)
+    return run(f"SELECT n_rows, {_stack(names, lambda c: q('m_' + c), value='missing_count')} "
+               f"FROM (SELECT count(1) AS n_rows, {aggs} FROM {{t}})", t=df)
 
 
 def yearly_completeness(df: DataFrame, value: str, key: str = "basin_id", date: str = "date") -> DataFrame:
     """Share of present values per key and calendar year, over the rows that exist."""
-    return (
-        df.groupBy(key, F.year(date).alias("year"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count(value).alias("n_present"))
-        .withColumn("share", F.col("n_present") / F.col("n_rows"))
-    )
+    return run(f"SELECT {q(key)}, year({q(date)}) AS year, count(1) AS n_rows, count({q(value)}) AS n_present, "
+               f"count({q(value)}) / count(1) AS share FROM {{t}} GROUP BY {q(key)}, year({q(date)})", t=df)
 
 
 def qualified_entities(completeness: DataFrame, min_share: float = 1.0, min_years: int = 50,
                        key: str = "basin_id") -> DataFrame:
     """Keys with at least ``min_years`` years whose completeness reaches ``min_share``."""
-    return (
-        completeness.groupBy(key)
-        .agg(F.count_if(F.col("share") >= F.lit(min_share)).cast("int").alias("complete_years"))
-        .filter(F.col("complete_years") >= min_years)
-    )
+    return run(f"SELECT {q(key)}, CAST(count_if(share >= {lit(float(min_share))}) AS INT) AS complete_years "
+               f"FROM {{t}} GROUP BY {q(key)} HAVING complete_years >= {int(min_years)}", t=completeness)
+
+
+def _shares(names: list[str]) -> str:
+    return ", ".join(f"avg(CAST({q(c)} IS NULL AS INT)) AS {q(c)}" for c in names)
 
 
-def missing_by_entity_year(df: DataFrame, cols: list[str], key: str = "basin_id", year: str = "year",
+def missing_by_entity_year(df: DataFrame, names: list[str], key: str = "basin_id", year: str = "year",
                            max_missing: float = 0.0001) -> DataFrame:
     """Missing share per key, year and variable, with the year's drop decision.
 
     ``drop_year`` is true when any variable's share in that key-year exceeds
     ``max_missing``.
     """
-    agg = df.groupBy(key, year).agg(*[F.avg(_missing(c)).alias(c) for c in cols])
-    agg = agg.withColumn("drop_year", F.greatest(*[F.col(c) for c in cols]) > F.lit(max_missing))
-    return agg.unpivot([key, year, "drop_year"], cols, "variable", "missing_share").select(
-        key, year, "variable", "missing_share", "drop_year")
+    worst = f"greatest({cols(names)})"
+    return run(f"""
+      SELECT {q(key)}, {q(year)}, variable, missing_share, drop_year FROM (
+        SELECT {q(key)}, {q(year)}, {worst} > {lit(float(max_missing))} AS drop_year,
+               {_stack(names, q, 'variable', 'missing_share')}
+        FROM (SELECT {q(key)}, {q(year)}, {_shares(names)} FROM {{t}} GROUP BY {q(key)}, {q(year)}))
+    """, t=df)
 
 
-def drop_incomplete_years(df: DataFrame, cols: list[str], key: str = "basin_id", year: str = "year",
+def drop_incomplete_years(df: DataFrame, names: list[str], key: str = "basin_id", year: str = "year",
                           max_missing: float = 0.0001) -> DataFrame:
-    """Remove every key-year in which any of ``cols`` is missing above ``max_missing``.
+    """Remove every key-year in which any of ``names`` is missing above ``max_missing``.
 
     The shares are window aggregates over ``(key, year)``, so the test costs
     one exchange and no join back.  Absent rows do not count as missing.
     """
-    w = Window.partitionBy(key, year)
-    worst = F.greatest(*[F.avg(_missing(c)).over(w) for c in cols])
-    return df.withColumn("_worst", worst).filter(F.col("_worst") <= F.lit(max_missing)).drop("_worst")
+    shares = ", ".join(f"avg(CAST({q(c)} IS NULL AS INT)) OVER w" for c in names)
+    return run(f"SELECT * EXCEPT (_worst) FROM (SELECT *, greatest({shares}) AS _worst FROM {{t}} "
+               f"WINDOW w AS (PARTITION BY {q(key)}, {q(year)})) WHERE _worst <= {lit(float(max_missing))}", t=df)
 
 
-def missing_by_year(df: DataFrame, cols: list[str], year: str = "year") -> DataFrame:
+def missing_by_year(df: DataFrame, names: list[str], year: str = "year") -> DataFrame:
     """Percent missing per year and variable over all keys."""
-    agg = df.groupBy(year).agg(*[(F.lit(100.0) * F.avg(_missing(c))).alias(c) for c in cols])
-    return agg.unpivot([year], cols, "variable", "pct_missing")
+    pct = ", ".join(f"100.0D * avg(CAST({q(c)} IS NULL AS INT)) AS {q(c)}" for c in names)
+    return run(f"SELECT {q(year)}, {_stack(names, q, 'variable', 'pct_missing')} "
+               f"FROM (SELECT {q(year)}, {pct} FROM {{t}} GROUP BY {q(year)})", t=df)
 
 
-def missing_profile(df: DataFrame, cols: list[str], above: float = 0.05) -> DataFrame:
+def missing_profile(df: DataFrame, names: list[str], above: float = 0.05) -> DataFrame:
     """Missing count and share per column and whether the share is strictly above a limit."""
-    counts = missing_counts(df, cols)
-    share = F.try_divide(F.col("missing_count").cast("double"), F.col("n_rows").cast("double"))
-    return counts.select(
-        "column_name", F.col("missing_count").cast("bigint").alias("missing_count"),
-        share.alias("missing_share"), (share > F.lit(above)).alias("above_limit"))
+    return run(f"SELECT column_name, CAST(missing_count AS BIGINT) AS missing_count, "
+               f"try_divide(CAST(missing_count AS DOUBLE), CAST(n_rows AS DOUBLE)) AS missing_share, "
+               f"try_divide(CAST(missing_count AS DOUBLE), CAST(n_rows AS DOUBLE)) > {lit(float(above))} "
+               f"AS above_limit FROM {{t}}", t=missing_counts(df, names))

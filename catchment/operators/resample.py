@@ -5,9 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from catchment.functions.calendar import week_end
+from catchment.sql import cols, lit, q, run
+
+# The Sunday on or after a day: the label of its Monday-to-Sunday week.
+WEEK_END = "next_day(date_sub({d}, 1), 'Sun')"
+
+
+def week_end_sql(date_expr: str) -> str:
+    return WEEK_END.format(d=date_expr)
 
 
 def first_sunday_on_or_after(day: dt.date) -> dt.date:
@@ -36,29 +42,32 @@ def resample_weekly(
     holds each key's first and last day (columns ``key``, ``first_day``,
     ``last_day``); every week between the two appears, empty weeks as NULLs.
     Only weeks whose Sunday label lies in ``[start, end]`` are kept.  Days
-    that cannot reach a kept week are filtered out before the shuffle, so
-    the filter reaches the scan.
+    that cannot reach a kept week are filtered before the shuffle, so the
+    date filter reaches the scan.
     """
+    k, d = q(key), q(date)
     lo_label = first_sunday_on_or_after(start) if start else None
     hi_label = last_sunday_on_or_before(end) if end else None
-    days = daily
+    day_filter = ["TRUE"]
+    first, last = week_end_sql("first_day"), week_end_sql("last_day")
     if lo_label is not None:
-        days = days.filter(F.col(date) >= F.lit(lo_label - dt.timedelta(days=6)))
+        day_filter.append(f"{d} >= {lit(lo_label - dt.timedelta(days=6))}")
+        first = f"greatest({first}, {lit(lo_label)})"
     if hi_label is not None:
-        days = days.filter(F.col(date) <= F.lit(hi_label))
-    aggs = [F.when(F.count(c) >= min_count, F.sum(c)).alias(c) for c in sums]
-    aggs += [F.avg(c).alias(c) for c in means]
-    weekly = days.groupBy(key, week_end(date).alias(date)).agg(*aggs)
-
-    first = week_end("first_day")
-    last = week_end("last_day")
-    if lo_label is not None:
-        first = F.greatest(first, F.lit(lo_label))
-    if hi_label is not None:
-        last = F.least(last, F.lit(hi_label))
-    spine = (
-        bounds.select(key, first.alias("_lo"), last.alias("_hi"))
-        .filter(F.col("_lo") <= F.col("_hi"))
-        .select(key, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias(date))
+        day_filter.append(f"{d} <= {lit(hi_label)}")
+        last = f"least({last}, {lit(hi_label)})"
+    aggs = [f"CASE WHEN count({q(c)}) >= {min_count} THEN sum({q(c)}) END AS {q(c)}" for c in sums]
+    aggs += [f"avg({q(c)}) AS {q(c)}" for c in means]
+    query = f"""
+    WITH weekly AS (
+      SELECT {k}, {week_end_sql(d)} AS {d}, {', '.join(aggs)}
+      FROM {{daily}} WHERE {' AND '.join(day_filter)}
+      GROUP BY {k}, {week_end_sql(d)}
+    ), spine AS (
+      SELECT {k}, explode(sequence(lo, hi, INTERVAL 7 DAYS)) AS {d}
+      FROM (SELECT {k}, {first} AS lo, {last} AS hi FROM {{bounds}}) WHERE lo <= hi
     )
-    return spine.join(weekly, [key, date], "left").select(key, date, *sums, *means)
+    SELECT s.{k}, s.{d}, {cols(sums + means, 'w')}
+    FROM spine s LEFT JOIN weekly w ON s.{k} = w.{k} AND s.{d} = w.{d}
+    """
+    return run(query, daily=daily, bounds=bounds)

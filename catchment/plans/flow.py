@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from catchment.functions.calendar import is_sunday
 from catchment.operators.quality import qualified_entities, yearly_completeness
 from catchment.plans.weather import PANEL_END, PANEL_START
 from catchment.session import prepare, run_folder
 from catchment.sources.sinks import stage_table, write_parquet
 from catchment.sources.tables import read_table
+from catchment.sql import lit, run
 
 FLOW_COLUMNS = ["basin_id", "date", "streamflow"]
 
@@ -21,18 +20,19 @@ def load_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantined_flow(raw: DataFrame) -> DataFrame:
     """Rows that cannot enter the panel, each with the reason."""
-    reason = (
-        F.when(F.col("basin_id").isNull(), F.lit("missing basin_id"))
-        .when(F.col("date").isNull(), F.lit("missing date"))
-        .when(~is_sunday("date"), F.concat(F.lit("week end is not a Sunday: "), F.date_format("date", "EEEE")))
-    )
-    return raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return run("""
+      SELECT * FROM (SELECT *, CASE
+          WHEN basin_id IS NULL THEN 'missing basin_id'
+          WHEN date IS NULL THEN 'missing date'
+          WHEN dayofweek(date) <> 1 THEN concat('week end is not a Sunday: ', date_format(date, 'EEEE'))
+        END AS reason FROM {t}) WHERE reason IS NOT NULL""", t=raw)
 
 
 def clean_flow(raw: DataFrame) -> DataFrame:
     """Valid weeks (dated on a Sunday), one row per basin and date; missing flow stays a row."""
-    valid = raw.filter(F.col("basin_id").isNotNull() & F.col("date").isNotNull() & is_sunday("date"))
-    return valid.groupBy("basin_id", "date").agg(F.max("streamflow").alias("streamflow"))
+    return run("SELECT basin_id, date, max(streamflow) AS streamflow FROM {t} "
+               "WHERE basin_id IS NOT NULL AND date IS NOT NULL AND dayofweek(date) = 1 "
+               "GROUP BY basin_id, date", t=raw)
 
 
 def ingest_weekly_flow(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,14 +45,13 @@ def ingest_weekly_flow(spark: SparkSession, source_dir: str, out_dir: str | None
 
 
 def flow_in_period(flow: DataFrame) -> DataFrame:
-    return flow.filter(F.col("date").between(F.lit(PANEL_START), F.lit(PANEL_END)))
+    return flow.filter(f"date BETWEEN {lit(PANEL_START)} AND {lit(PANEL_END)}")
 
 
 def flow_completeness(flow: DataFrame) -> DataFrame:
-    return yearly_completeness(flow_in_period(flow), "streamflow").select(
-        "basin_id", F.col("year").cast("int").alias("year"),
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-        F.col("n_present").cast("bigint").alias("n_present"), "share")
+    return run("SELECT basin_id, CAST(year AS INT) AS year, CAST(n_rows AS BIGINT) AS n_rows, "
+               "CAST(n_present AS BIGINT) AS n_present, share FROM {t}",
+               t=yearly_completeness(flow_in_period(flow), "streamflow"))
 
 
 def qualified_from_flow(flow: DataFrame, min_share: float = 1.0, min_years: int = 50) -> DataFrame:

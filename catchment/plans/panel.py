@@ -4,24 +4,24 @@ and enriched with static attributes."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from catchment.columns import PANEL_COLUMNS, PANEL_STATIC_BY_THEME, QUALITY_VARS
+from catchment.columns import PANEL_COLUMNS, PANEL_STATIC, PANEL_STATIC_BY_THEME, QUALITY_VARS
 from catchment.operators.attributes import merge_attributes
-from catchment.operators.quality import drop_incomplete_years, missing_by_entity_year, missing_by_year
+from catchment.operators.quality import drop_incomplete_years, missing_by_entity_year, missing_by_year, missing_counts
 from catchment.plans.flow import clean_flow, load_flow, qualified_from_flow
 from catchment.plans.weather import clean_daily, daily_bounds, keyed_deliveries, load_daily, weekly_from_daily
 from catchment.session import prepare, run_folder
 from catchment.sources.sinks import stage_table
 from catchment.sources.tables import read_table
+from catchment.sql import cols, run
 
 MAX_MISSING_SHARE = 0.0001
 
 
 def panel_static(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 16 static panel attributes and the gauge area, one row per basin."""
-    parts = [read_table(spark, source_dir, theme).select("basin_id", *cols)
-             for theme, cols in PANEL_STATIC_BY_THEME.items()]
+    parts = [read_table(spark, source_dir, theme).select("basin_id", *names)
+             for theme, names in PANEL_STATIC_BY_THEME.items()]
     parts.append(read_table(spark, source_dir, "gauges").select("basin_id", "area_estre"))
     return merge_attributes(parts)
 
@@ -34,16 +34,21 @@ def aligned_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     prepare(spark)
     flow = clean_flow(load_flow(spark, source_dir))
-    qualified = qualified_from_flow(flow).select("basin_id")
-    raw = keyed_deliveries(load_daily(spark, source_dir)).join(qualified, "basin_id", "left_semi")
+    qualified = qualified_from_flow(flow)
+    raw = run("SELECT * FROM {raw} WHERE basin_id IN (SELECT basin_id FROM {q})",
+              raw=keyed_deliveries(load_daily(spark, source_dir)), q=qualified)
     weekly = weekly_from_daily(clean_daily(raw), daily_bounds(raw))
-    return flow.join(weekly, ["basin_id", "date"], "inner").withColumn("year", F.year("date").cast("int"))
+    return run("SELECT f.basin_id, f.date, f.streamflow, w.* EXCEPT (basin_id, date), "
+               "CAST(year(f.date) AS INT) AS year "
+               "FROM {f} f JOIN {w} w ON f.basin_id = w.basin_id AND f.date = w.date", f=flow, w=weekly)
 
 
 def panel_before_complete_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = drop_incomplete_years(aligned_weeks(spark, source_dir), QUALITY_VARS, max_missing=MAX_MISSING_SHARE)
-    joined = kept.drop("ws_mean").join(panel_static(spark, source_dir), "basin_id", "left")
-    return joined.select(*PANEL_COLUMNS)
+    static = panel_static(spark, source_dir)
+    head = [c for c in PANEL_COLUMNS if c not in PANEL_STATIC]
+    return run(f"SELECT {cols(head, 'k')}, {cols(PANEL_STATIC, 's')} FROM {{k}} k "
+               f"LEFT JOIN {{s}} s ON k.basin_id = s.basin_id", k=kept, s=static)
 
 
 def weekly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,10 +81,8 @@ def drop_incomplete_years_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def panel_missing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing count per panel column before the complete-case filter, largest first."""
-    from catchment.operators.quality import missing_counts
-    from pyspark.sql import Window
-
     df = panel_before_complete_cases(spark, source_dir)
-    counts = missing_counts(df, df.columns).select("column_name", F.col("missing_count").cast("bigint"))
-    rank = F.row_number().over(Window.orderBy(F.desc("missing_count"), "column_name"))
-    return counts.withColumn("rank", rank.cast("int"))
+    # One row per panel column: the ranking window is bounded by the column count.
+    return run("SELECT column_name, CAST(missing_count AS BIGINT) AS missing_count, "
+               "CAST(row_number() OVER (ORDER BY missing_count DESC, column_name) AS INT) AS rank FROM {t}",
+               t=missing_counts(df, PANEL_COLUMNS))

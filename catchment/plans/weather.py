@@ -1,11 +1,10 @@
-"""Daily weather jobs: ingest, weekly resampling, delivery quality and one-basin views."""
+"""Daily weather jobs: ingest, weekly resampling and delivery quality."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from catchment.columns import WEATHER_VARS, WEEKLY_SUM_VARS
 from catchment.operators.dedup import latest_per_key
@@ -13,6 +12,7 @@ from catchment.operators.resample import resample_weekly
 from catchment.session import prepare, run_folder
 from catchment.sources.sinks import stage_table, write_parquet
 from catchment.sources.tables import read_table
+from catchment.sql import cols, run
 
 PANEL_START = dt.date(1950, 1, 1)
 PANEL_END = dt.date(2020, 12, 31)
@@ -22,7 +22,7 @@ DAILY_COLUMNS = ["basin_id", "date"] + WEATHER_VARS + ["delivered_at"]
 
 def keyed_deliveries(raw: DataFrame) -> DataFrame:
     """Delivered rows that carry both a basin and a day."""
-    return raw.filter(F.col("basin_id").isNotNull() & F.col("date").isNotNull())
+    return raw.filter("basin_id IS NOT NULL AND date IS NOT NULL")
 
 
 def clean_daily(raw: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def clean_daily(raw: DataFrame) -> DataFrame:
 
 def daily_bounds(raw: DataFrame) -> DataFrame:
     """Each basin's first and last delivered day (the same before and after de-duplication)."""
-    return keyed_deliveries(raw).groupBy("basin_id").agg(
-        F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    return run("SELECT basin_id, min(date) AS first_day, max(date) AS last_day FROM {t} "
+               "WHERE basin_id IS NOT NULL AND date IS NOT NULL GROUP BY basin_id", t=raw)
 
 
 def weekly_from_daily(clean: DataFrame, bounds: DataFrame, start: dt.date = PANEL_START,
@@ -56,8 +56,7 @@ def ingest_daily_weather(spark: SparkSession, source_dir: str, out_dir: str | No
     """
     raw = load_daily(spark, source_dir)
     out = out_dir or run_folder(spark, "ingest_daily_weather")
-    set_aside = raw.filter(F.col("basin_id").isNull() | F.col("date").isNull())
-    write_parquet(set_aside, f"{out}/set_aside")
+    write_parquet(raw.filter("basin_id IS NULL OR date IS NULL"), f"{out}/set_aside")
     return stage_table(spark, clean_daily(raw).select(*DAILY_COLUMNS), f"{out}/daily",
                        sort_within=["basin_id", "date"])
 
@@ -72,27 +71,22 @@ def daily_weather_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per basin: delivered rows, distinct days, exact repeats, delivery versions, first and
     last day, days missing between them, and days whose chosen row lacks precipitation."""
     raw = keyed_deliveries(load_daily(spark, source_dir))
-    all_cols = [c for c in raw.columns]
-    per_row = raw.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_copies"))
-    delivered = per_row.groupBy("basin_id").agg(
-        F.sum("_copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct("delivered_at").alias("versions"),
-    )
-    chosen = clean_daily(raw).groupBy("basin_id").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.min("date").alias("first_day"),
-        F.max("date").alias("last_day"),
-        F.count_if(F.col("p_mean").isNull()).alias("null_cells_p_mean"),
-    )
-    span = F.datediff("last_day", "first_day") + 1
-    return delivered.join(chosen, "basin_id").select(
-        "basin_id",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("days").cast("bigint").alias("days"),
-        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_repeats"),
-        F.col("versions").cast("bigint").alias("versions"),
-        "first_day", "last_day",
-        (span - F.col("days")).cast("bigint").alias("gap_days"),
-        F.col("null_cells_p_mean").cast("bigint").alias("null_cells_p_mean"),
-    )
+    chosen = clean_daily(raw)
+    all_cols = cols(raw.columns)
+    return run(f"""
+      WITH per_row AS (SELECT basin_id, delivered_at, count(1) AS copies FROM {{raw}} GROUP BY {all_cols}),
+      delivered AS (
+        SELECT basin_id, sum(copies) AS rows, count(1) AS distinct_rows,
+               count(DISTINCT delivered_at) AS versions
+        FROM per_row GROUP BY basin_id),
+      days AS (
+        SELECT basin_id, count(1) AS days, min(date) AS first_day, max(date) AS last_day,
+               count_if(p_mean IS NULL) AS null_cells_p_mean
+        FROM {{chosen}} GROUP BY basin_id)
+      SELECT d.basin_id, CAST(d.rows AS BIGINT) AS rows, CAST(c.days AS BIGINT) AS days,
+             CAST(d.rows - d.distinct_rows AS BIGINT) AS exact_repeats, CAST(d.versions AS BIGINT) AS versions,
+             c.first_day, c.last_day,
+             CAST(datediff(c.last_day, c.first_day) + 1 - c.days AS BIGINT) AS gap_days,
+             CAST(c.null_cells_p_mean AS BIGINT) AS null_cells_p_mean
+      FROM delivered d JOIN days c ON d.basin_id = c.basin_id
+    """, raw=raw, chosen=chosen)

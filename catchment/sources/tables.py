@@ -8,11 +8,11 @@ averages and orderings treat NaN as missing.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from catchment.columns import WEATHER_VARS
+from catchment.sql import q, run
 
 D = T.DoubleType()
 I = T.IntegerType()
@@ -64,14 +64,14 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """Replace NaN by NULL in every floating column."""
-    fixes = {f.name: _nan_free(F.col(f.name), f.dataType) for f in df.schema.fields
-             if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    return df.withColumns(fixes) if fixes else df
-
-
-def _nan_free(c: Column, dtype: T.DataType) -> Column:
-    return F.nanvl(c, F.lit(None).cast(dtype))
+    """Replace NaN by NULL in every floating column (one projection)."""
+    exprs = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            exprs.append(f"nanvl({q(f.name)}, CAST(NULL AS {f.dataType.simpleString()})) AS {q(f.name)}")
+        else:
+            exprs.append(q(f.name))
+    return run(f"SELECT {', '.join(exprs)} FROM {{t}}", t=df)
 
 
 def table_path(base_dir: str, name: str) -> str:
