@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result SQL can state, over the raw tables
+registered as views under their own names.  Used by the tests as a second computation."""
+
+ORACLES: dict[str, str] = {}

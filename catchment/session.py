@@ -66,3 +66,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of a job under the shared work area."""
     base = checkpoint_dir(spark)
     return f"{base}/catchment-runs/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the saved copy.
+
+    Used where a small intermediate result feeds several actions: the saved
+    copy is read instead of recomputing the lineage, and it survives the
+    loss of the executors that computed it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
