@@ -15,14 +15,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Groups up to this size are sorted inside one aggregation buffer (at most this many doubles).
+SMALL_GROUP = 200_000
+
+
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
                     buckets: int = 256, accuracy: int = 100000) -> DataFrame:
     """Long table ``(*group_cols, n, p, quantile)``; NULL values are ignored.
 
-    Groups whose values are all NULL do not appear.  ``buckets`` bounds the
-    work of the final ranking step to about ``n / buckets`` distinct values
-    per requested rank.
+    Groups whose values are all NULL do not appear.  When every group holds at
+    most ``SMALL_GROUP`` values (checked with one aggregate), each group's
+    values are sorted in one bounded buffer; otherwise the bucketed ranking
+    below is used, whose final step handles about ``n / buckets`` distinct
+    values per requested rank.
     """
+    gsql = ", ".join(f"`{c}`" for c in group_cols)
+    sized = df.groupBy(*group_cols).agg(F.count(value_col).alias("_n")) if group_cols else df.agg(
+        F.count(value_col).alias("_n"))
+    largest = sized.agg(F.max("_n")).first()[0] or 0
+    if largest <= SMALL_GROUP:
+        return _sorted_quantiles(df, group_cols, value_col, probs, gsql)
+    return _bucketed_quantiles(df, group_cols, value_col, probs, buckets, accuracy)
+
+
+def _sorted_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
+                      gsql: str) -> DataFrame:
+    from catchment.sql import run
+
+    probs_sql = "array(" + ", ".join(repr(float(p)) + "D" for p in probs) + ")"
+    head = f"{gsql}, " if gsql else ""
+    group_by = f"GROUP BY {gsql}" if gsql else ""
+    return run(f"""
+      SELECT {head}n, p, v0 + (pos - floor(pos)) * (v1 - v0) AS quantile FROM (
+        SELECT {head}n, p, pos, element_at(s, CAST(floor(pos) AS INT) + 1) AS v0,
+               element_at(s, CAST(ceil(pos) AS INT) + 1) AS v1 FROM (
+          SELECT {head}n, s, p, p * (n - 1) AS pos FROM (
+            SELECT {head}count(1) AS n, array_sort(collect_list(CAST(`{value_col}` AS DOUBLE))) AS s
+            FROM {{t}} WHERE `{value_col}` IS NOT NULL {group_by})
+          LATERAL VIEW explode({probs_sql}) e AS p))""", t=df)
+
+
+def _bucketed_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
+                        buckets: int, accuracy: int) -> DataFrame:
     gkey = F.to_json(F.struct(*[F.col(c) for c in group_cols])) if group_cols else F.lit("")
     vals = df.select(gkey.alias("_g"), *[F.col(c) for c in group_cols], F.col(value_col).cast("double").alias("_v"))
     vals = vals.filter(F.col("_v").isNotNull())

@@ -10,7 +10,7 @@ from catchment.columns import PANEL_STATIC, PANEL_WEATHER
 from catchment.functions.calendar import day_of_year, seasonal_encoding
 from catchment.operators.scaling import per_entity_zscore, population_moments, zscore
 from catchment.plans.panel import weekly_panel
-from catchment.session import run_folder
+from catchment.session import materialize, run_folder
 from catchment.sources.sinks import stage_table
 from catchment.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def _scaled_predictors(panel: DataFrame) -> dict:
 
 def standardize_predictors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Global z-scores (population std) of every numeric panel predictor; constant columns give 0."""
-    panel = weekly_panel(spark, source_dir)
+    panel = materialize(weekly_panel(spark, source_dir))
     scaled = _scaled_predictors(panel)
     return panel.select("basin_id", "date", *[scaled[c].alias(c) for c in PREDICTORS])
 
@@ -50,7 +50,7 @@ def scale_weekly_panel(spark: SparkSession, source_dir: str, out_dir: str | None
     """Panel with per-basin standardized flow, global predictor z-scores and seasonal encodings,
     written partitioned by year."""
     out = out_dir or run_folder(spark, "scale_weekly_panel")
-    return stage_table(spark, scaled_panel(weekly_panel(spark, source_dir)), f"{out}/scaled_panel",
+    return stage_table(spark, scaled_panel(materialize(weekly_panel(spark, source_dir))), f"{out}/scaled_panel",
                        partition_by=["year"], sort_within=["basin_id", "date"])
 
 

@@ -18,7 +18,7 @@ from catchment.operators.quantiles import exact_quantile_columns
 from catchment.operators.sequences import time_split
 from catchment.plans.panel import weekly_panel
 from catchment.plans.panel_stats import load_clusters
-from catchment.session import run_folder
+from catchment.session import materialize, run_folder
 from catchment.sources.sinks import export_csv
 
 TEST_AFTER = "2010-12-31"
@@ -87,7 +87,7 @@ def top_hydrographs(spark: SparkSession, source_dir: str, k: int = 6) -> DataFra
 def log_residual_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = persistence_rows(weekly_panel(spark, source_dir))
     positive = scored.filter((F.col("observed") > 0) & (F.col("predicted") > 0))
-    return positive.withColumn("residual", F.log("observed") - F.log("predicted"))
+    return materialize(positive.withColumn("residual", F.log("observed") - F.log("predicted")))
 
 
 def residual_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def residual_density(spark: SparkSession, source_dir: str, points: int = 200) ->
 def basin_skill_by_cluster(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and median persistence NSE and KGE of the basins of each cluster (NULL: no cluster)."""
     skill = test_period_skill(spark, source_dir)
-    joined = skill.join(load_clusters(spark, source_dir), "basin_id", "left")
+    joined = materialize(skill.join(load_clusters(spark, source_dir), "basin_id", "left"))
     # A text key keeps the NULL cluster joinable.
     gk = F.to_json(F.struct("kmeans_cluster"))
     means = joined.groupBy("kmeans_cluster").agg(

@@ -78,7 +78,7 @@ def drop_sparse_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def describe_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each numeric cleaned attribute."""
-    clean = clean_static_attributes(spark, source_dir)
+    clean = materialize(clean_static_attributes(spark, source_dir))
     numeric = [f.name for f in clean.schema.fields
                if isinstance(f.dataType, T.NumericType) and f.name != "basin_id"]
     long = run(f"SELECT stack({len(numeric)}, "

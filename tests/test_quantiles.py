@@ -1,10 +1,19 @@
 import numpy as np
 import pandas as pd
+import pytest
 
+from catchment.operators import quantiles as qmod
 from catchment.operators.quantiles import exact_quantiles
 
 
-def test_exact_quantiles_match_numpy_with_ties_nulls_and_null_groups(spark):
+@pytest.fixture(params=["sorted", "bucketed"])
+def path(request, monkeypatch):
+    if request.param == "bucketed":
+        monkeypatch.setattr(qmod, "SMALL_GROUP", 0)
+    return request.param
+
+
+def test_exact_quantiles_match_numpy_with_ties_nulls_and_null_groups(spark, path):
     rng = np.random.default_rng(7)
     n = 3000
     g = rng.choice([1.0, 2.0, np.nan], size=n)
@@ -27,7 +36,7 @@ def test_exact_quantiles_match_numpy_with_ties_nulls_and_null_groups(spark):
         assert int(sel["n"].iloc[0]) == len(vals)
 
 
-def test_exact_quantiles_single_value_and_no_groups(spark):
+def test_exact_quantiles_single_value_and_no_groups(spark, path):
     df = spark.createDataFrame([(3.0,), (None,)], "v double")
     got = exact_quantiles(df, [], "v", [0.25, 0.5]).collect()
     assert sorted((r["p"], r["quantile"]) for r in got) == [(0.25, 3.0), (0.5, 3.0)]
