@@ -66,3 +66,28 @@ def flow_yearly_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 def qualified_basins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Basins with at least 50 fully complete flow years in 1950-2020."""
     return qualified_from_flow(clean_flow(load_flow(spark, source_dir)))
+
+
+# Reference SQL (DuckDB dialect) over the raw table ``flow_weekly``: a second, independent
+# statement of the cleaned flow, its yearly completeness and the qualified basins.
+CLEAN_FLOW_CTE = """
+  clean_flow AS (
+    SELECT basin_id, date, max(CASE WHEN isnan(streamflow) THEN NULL ELSE streamflow END) AS streamflow
+    FROM flow_weekly
+    WHERE basin_id IS NOT NULL AND date IS NOT NULL AND isodow(date) = 7
+    GROUP BY basin_id, date),
+  flow_years AS (
+    SELECT basin_id, CAST(year(date) AS INTEGER) AS year, count(*) AS n_rows, count(streamflow) AS n_present,
+           count(streamflow) / count(*) AS share
+    FROM clean_flow WHERE date BETWEEN DATE '1950-01-01' AND DATE '2020-12-31'
+    GROUP BY basin_id, year(date)),
+  qualified AS (
+    SELECT basin_id, CAST(count(*) FILTER (WHERE share >= 1.0) AS INTEGER) AS complete_years
+    FROM flow_years GROUP BY basin_id
+    HAVING count(*) FILTER (WHERE share >= 1.0) >= 50)"""
+
+INGEST_WEEKLY_FLOW_SQL = f"WITH {CLEAN_FLOW_CTE} SELECT basin_id, date, streamflow FROM clean_flow"
+
+FLOW_YEARLY_COMPLETENESS_SQL = f"WITH {CLEAN_FLOW_CTE} SELECT * FROM flow_years"
+
+QUALIFIED_BASINS_SQL = f"WITH {CLEAN_FLOW_CTE} SELECT basin_id, complete_years FROM qualified"

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from catchment.columns import PANEL_COLUMNS, PANEL_STATIC, PANEL_STATIC_BY_THEME, QUALITY_VARS
 from catchment.operators.attributes import merge_attributes
 from catchment.operators.quality import drop_incomplete_years, missing_by_entity_year, missing_by_year, missing_counts
-from catchment.plans.flow import clean_flow, load_flow, qualified_from_flow
-from catchment.plans.weather import clean_daily, daily_bounds, keyed_deliveries, load_daily, weekly_from_daily
+from catchment.plans.flow import CLEAN_FLOW_CTE, clean_flow, load_flow, qualified_from_flow
+from catchment.plans.weather import (CLEAN_DAILY_CTE, clean_daily, daily_bounds, keyed_deliveries, load_daily,
+                                     weekly_from_daily)
 from catchment.session import prepare, run_folder
 from catchment.sources.sinks import stage_table
 from catchment.sources.tables import read_table
@@ -86,3 +87,65 @@ def panel_missing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return run("SELECT column_name, CAST(missing_count AS BIGINT) AS missing_count, "
                "CAST(row_number() OVER (ORDER BY missing_count DESC, column_name) AS INT) AS rank FROM {t}",
                t=missing_counts(df, PANEL_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables: the aligned weeks of qualified basins,
+# their missing shares per basin-year, the kept weeks and the complete-case panel.
+
+_SHARES = ", ".join(f"avg(CASE WHEN {v} IS NULL THEN 1.0 ELSE 0.0 END) AS {v}" for v in QUALITY_VARS)
+_INT_STATIC = {"dam_num", "res_num"}
+
+
+def _theme_join(theme: str, names: list[str]) -> str:
+    picked = ", ".join(c if c in _INT_STATIC else f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+                       for c in names)
+    return f"LEFT JOIN (SELECT basin_id, {picked} FROM {theme}) {theme} ON k.basin_id = {theme}.basin_id"
+
+
+_STATIC_JOINS = "\n    ".join(_theme_join(t, names) for t, names in PANEL_STATIC_BY_THEME.items())
+
+PANEL_CTE = f"""{CLEAN_FLOW_CTE}, {CLEAN_DAILY_CTE},
+  aligned AS (
+    SELECT f.basin_id, f.date, CAST(year(f.date) AS INTEGER) AS year, f.streamflow,
+           {", ".join("w." + v for v in QUALITY_VARS[1:])}
+    FROM clean_flow f JOIN weekly_weather w ON f.basin_id = w.basin_id AND f.date = w.date
+    WHERE f.basin_id IN (SELECT basin_id FROM qualified)),
+  year_shares AS (
+    SELECT basin_id, year, {_SHARES} FROM aligned GROUP BY basin_id, year),
+  year_flags AS (
+    SELECT *, greatest({", ".join(QUALITY_VARS)}) > {MAX_MISSING_SHARE} AS drop_year FROM year_shares),
+  kept AS (
+    SELECT a.* FROM aligned a JOIN year_flags y ON a.basin_id = y.basin_id AND a.year = y.year
+    WHERE NOT y.drop_year),
+  before_complete AS (
+    SELECT {", ".join("k." + c for c in PANEL_COLUMNS if c not in PANEL_STATIC)},
+           {", ".join(f"{t}.{c}" for t, names in PANEL_STATIC_BY_THEME.items() for c in names)},
+           CASE WHEN isnan(g.area_estre) THEN NULL ELSE g.area_estre END AS area_estre
+    FROM kept k
+    {_STATIC_JOINS}
+    LEFT JOIN gauges g ON k.basin_id = g.basin_id),
+  panel AS (
+    SELECT * FROM before_complete
+    WHERE {" AND ".join(f"{c} IS NOT NULL" for c in PANEL_COLUMNS)})"""
+
+BUILD_WEEKLY_PANEL_SQL = f"WITH {PANEL_CTE} SELECT * FROM panel"
+
+MISSING_BY_BASIN_YEAR_SQL = f"""WITH {PANEL_CTE}
+  SELECT basin_id, year, variable, missing_share, drop_year FROM year_flags
+  UNPIVOT (missing_share FOR variable IN ({", ".join(QUALITY_VARS)}))"""
+
+MISSING_BY_YEAR_SQL = f"""WITH {PANEL_CTE}
+  SELECT year, variable, 100.0 * missing_share AS pct_missing FROM (
+    SELECT year, {_SHARES} FROM aligned GROUP BY year)
+  UNPIVOT (missing_share FOR variable IN ({", ".join(QUALITY_VARS)}))"""
+
+DROP_INCOMPLETE_YEARS_SQL = f"WITH {PANEL_CTE} SELECT basin_id, date, year, {', '.join(QUALITY_VARS)} FROM kept"
+
+PANEL_MISSING_COUNTS_SQL = f"""WITH {PANEL_CTE},
+  counts AS (
+    SELECT column_name, missing_count FROM (
+      SELECT {", ".join(f"count(*) - count({c}) AS {c}" for c in PANEL_COLUMNS)} FROM before_complete)
+    UNPIVOT (missing_count FOR column_name IN ({", ".join(PANEL_COLUMNS)})))
+  SELECT column_name, missing_count,
+         CAST(row_number() OVER (ORDER BY missing_count DESC, column_name) AS INTEGER) AS rank
+  FROM counts"""

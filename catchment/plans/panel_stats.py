@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from catchment.columns import PANEL_STATIC, PANEL_WEATHER
 from catchment.functions.calendar import day_of_year, seasonal_encoding
 from catchment.operators.scaling import per_entity_zscore, population_moments, zscore
-from catchment.plans.panel import weekly_panel
+from catchment.plans.panel import PANEL_CTE, weekly_panel
 from catchment.session import materialize, run_folder
 from catchment.sources.sinks import stage_table
 from catchment.sources.tables import read_table
@@ -108,11 +108,20 @@ def static_skew_screen(spark: SparkSession, source_dir: str, threshold: float =
 
 
 def panel_census(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows, distinct basins and distinct years per panel year, plus a whole-panel row (year NULL)."""
+    """Rows, distinct basins and distinct years per panel year, plus a whole-panel row (year NULL).
+
+    The whole-panel row exists also for an empty panel (with zero counts): a
+    zero row is added to the rollup's handful of result rows and summed in.
+    """
     panel = weekly_panel(spark, source_dir)
-    return panel.rollup("year").agg(
+    counts = panel.rollup("year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("basin_id").alias("n_basins"),
-        F.count_distinct("year").alias("n_years")).select(
+        F.count_distinct("year").alias("n_years"), F.grouping("year").alias("_total"))
+    zero = spark.sql("SELECT CAST(NULL AS INT) AS year, 0L AS n_rows, 0L AS n_basins, 0L AS n_years, "
+                     "CAST(1 AS TINYINT) AS _total")
+    return counts.unionByName(zero).groupBy("year", "_total").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_basins").alias("n_basins"),
+        F.sum("n_years").alias("n_years")).select(
         F.col("year").cast("int"), F.col("n_rows").cast("bigint"), F.col("n_basins").cast("bigint"),
         F.col("n_years").cast("bigint"))
 
@@ -156,3 +165,29 @@ def filter_by_cluster(spark: SparkSession, source_dir: str, clusters: tuple[int,
     chosen = load_clusters(spark, source_dir).filter(F.col("kmeans_cluster").isin(list(clusters)))
     panel = weekly_panel(spark, source_dir)
     return panel.join(chosen.select("basin_id"), "basin_id", "left_semi").select("basin_id", "date", "streamflow")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables for the panel summaries and the
+# cluster views of the panel.
+BASIN_FLOW_MOMENTS_SQL = f"""WITH {PANEL_CTE}
+  SELECT basin_id, count(*) AS n_rows, avg(streamflow) AS mean_flow, stddev_samp(streamflow) AS std_flow
+  FROM panel GROUP BY basin_id"""
+
+PANEL_CENSUS_SQL = f"""WITH {PANEL_CTE}
+  SELECT year, count(*) AS n_rows, count(DISTINCT basin_id) AS n_basins, count(DISTINCT year) AS n_years
+  FROM panel GROUP BY year
+  UNION ALL
+  SELECT NULL, count(*), count(DISTINCT basin_id), count(DISTINCT year) FROM panel"""
+
+AVAILABLE_BASINS_SQL = f"""WITH {PANEL_CTE}
+  SELECT DISTINCT c.basin_id, c.kmeans_cluster FROM basin_clusters c
+  WHERE c.basin_id IN (SELECT basin_id FROM panel)"""
+
+CLUSTER_COVERAGE_SQL = f"""WITH {PANEL_CTE}
+  SELECT kmeans_cluster, count(DISTINCT basin_id) AS total_basins,
+         count(DISTINCT basin_id) FILTER (WHERE basin_id IN (SELECT basin_id FROM panel)) AS basins_in_final
+  FROM basin_clusters GROUP BY kmeans_cluster"""
+
+FILTER_BY_CLUSTER_SQL = f"""WITH {PANEL_CTE}
+  SELECT basin_id, date, streamflow FROM panel
+  WHERE basin_id IN (SELECT basin_id FROM basin_clusters WHERE kmeans_cluster = 5)"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from catchment.functions.metrics import kge, mae, nse, r2, rmse
 from catchment.operators.quantiles import exact_quantile_columns
 from catchment.operators.sequences import time_split
-from catchment.plans.panel import weekly_panel
+from catchment.plans.panel import PANEL_CTE, weekly_panel
 from catchment.plans.panel_stats import load_clusters
 from catchment.session import materialize, run_folder
 from catchment.sources.sinks import export_csv
@@ -182,3 +182,38 @@ def basin_skill_by_cluster(spark: SparkSession, source_dir: str) -> DataFrame:
            .join(med_kge.select(gk.alias("_gk"), "median_kge"), "_gk", "left"))
     return out.select("kmeans_cluster", F.col("n_basins").cast("bigint"), "mean_nse", "median_nse",
                       "mean_kge", "median_kge")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables: persistence skill per basin in the test
+# period, pooled metrics per time split, and the best basins by KGE.
+_SKILL = """count(*) AS n_rows,
+           1 - sum((o - p) * (o - p)) / nullif(var_pop(o) * count(*), 0) AS nse,
+           1 - sqrt(power(covar_pop(o, p) / nullif(stddev_pop(o) * stddev_pop(p), 0) - 1, 2)
+                    + power(stddev_pop(p) / nullif(stddev_pop(o), 0) - 1, 2)
+                    + power(avg(p) / nullif(avg(o), 0) - 1, 2)) AS kge"""
+
+TEST_SKILL_CTE = f"""{PANEL_CTE},
+  test_rows AS (
+    SELECT basin_id, date, streamflow AS o,
+           lag(streamflow) OVER (PARTITION BY basin_id ORDER BY date) AS p
+    FROM panel WHERE date > DATE '2010-12-31'),
+  basin_skill AS (
+    SELECT basin_id, {_SKILL} FROM test_rows WHERE p IS NOT NULL GROUP BY basin_id)"""
+
+PERSISTENCE_BASIN_SKILL_SQL = f"WITH {TEST_SKILL_CTE} SELECT * FROM basin_skill"
+
+TOP_BASINS_BY_KGE_SQL = f"""WITH {TEST_SKILL_CTE}
+  SELECT CAST(row_number() OVER (ORDER BY kge DESC NULLS LAST, basin_id) AS INTEGER) AS rank, basin_id, nse, kge
+  FROM basin_skill ORDER BY rank LIMIT 6"""
+
+PERSISTENCE_METRICS_SQL = f"""WITH {PANEL_CTE},
+  scored AS (
+    SELECT date, o, p, o - p AS e,
+           CASE WHEN date <= DATE '2005-12-31' THEN 'train'
+                WHEN date <= DATE '2010-12-31' THEN 'val' ELSE 'test' END AS split
+    FROM (SELECT date, streamflow AS o, lag(streamflow) OVER (PARTITION BY basin_id ORDER BY date) AS p FROM panel)
+    WHERE p IS NOT NULL),
+  tagged AS (SELECT split, o, e FROM scored UNION ALL SELECT 'all', o, e FROM scored)
+  SELECT split, count(*) AS n_rows, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+         1 - avg(e * e) / nullif(var_pop(o), 0) AS r2, 1 - sum(e * e) / nullif(var_pop(o) * count(*), 0) AS nse
+  FROM tagged GROUP BY split"""

@@ -90,3 +90,33 @@ def daily_weather_quality(spark: SparkSession, source_dir: str) -> DataFrame:
              CAST(c.null_cells_p_mean AS BIGINT) AS null_cells_p_mean
       FROM delivered d JOIN days c ON d.basin_id = c.basin_id
     """, raw=raw, chosen=chosen)
+
+
+# Reference SQL (DuckDB dialect) over the raw table ``meteo_daily``: the cleaned daily table
+# (latest delivery per basin and day, NaN as NULL) and its Monday-to-Sunday weeks.
+_NAN_TO_NULL = ", ".join(f"CASE WHEN isnan({v}) THEN NULL ELSE {v} END AS {v}" for v in WEATHER_VARS)
+_WEEK_SUMS = ", ".join(f"CASE WHEN count({v}) = 7 THEN sum({v}) END AS {v}" for v in WEEKLY_SUM_VARS)
+_WEEK_MEANS = ", ".join(f"avg({v}) AS {v}" for v in WEEKLY_MEAN_VARS)
+
+CLEAN_DAILY_CTE = f"""
+  clean_daily AS (
+    SELECT basin_id, date, {_NAN_TO_NULL}, delivered_at FROM meteo_daily
+    WHERE basin_id IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY basin_id, date ORDER BY delivered_at DESC) = 1),
+  daily_weeks AS (
+    SELECT basin_id, CAST(date + CAST(7 - isodow(date) AS INTEGER) AS DATE) AS week, {", ".join(WEATHER_VARS)}
+    FROM clean_daily),
+  week_values AS (
+    SELECT basin_id, week, {_WEEK_SUMS}, {_WEEK_MEANS} FROM daily_weeks GROUP BY basin_id, week),
+  week_spine AS (
+    SELECT basin_id, CAST(unnest(generate_series(CAST(min(week) AS TIMESTAMP), CAST(max(week) AS TIMESTAMP),
+                                                 INTERVAL 7 DAY)) AS DATE) AS week
+    FROM daily_weeks GROUP BY basin_id),
+  weekly_weather AS (
+    SELECT s.basin_id, s.week AS date, {", ".join("v." + v for v in WEATHER_VARS)}
+    FROM week_spine s LEFT JOIN week_values v ON s.basin_id = v.basin_id AND s.week = v.week
+    WHERE s.week BETWEEN DATE '1950-01-01' AND DATE '2020-12-31')"""
+
+INGEST_DAILY_WEATHER_SQL = f"WITH {CLEAN_DAILY_CTE} SELECT * FROM clean_daily"
+
+WEEKLY_WEATHER_SQL = f"WITH {CLEAN_DAILY_CTE} SELECT * FROM weekly_weather"
