@@ -52,7 +52,8 @@ def _sorted_quantiles(df: DataFrame, group_cols: list[str], value_col: str, prob
           SELECT {head}n, s, p, p * (n - 1) AS pos FROM (
             SELECT {head}count(1) AS n, array_sort(collect_list(CAST(`{value_col}` AS DOUBLE))) AS s
             FROM {{t}} WHERE `{value_col}` IS NOT NULL {group_by})
-          LATERAL VIEW explode({probs_sql}) e AS p))""", t=df)
+          LATERAL VIEW explode({probs_sql}) e AS p
+          WHERE n > 0))""", t=df)
 
 
 def _bucketed_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],

@@ -191,3 +191,19 @@ CLUSTER_COVERAGE_SQL = f"""WITH {PANEL_CTE}
 FILTER_BY_CLUSTER_SQL = f"""WITH {PANEL_CTE}
   SELECT basin_id, date, streamflow FROM panel
   WHERE basin_id IN (SELECT basin_id FROM basin_clusters WHERE kmeans_cluster = 5)"""
+
+_Z = ", ".join(f"coalesce((CAST({c} AS DOUBLE) - avg({c}) OVER ()) / nullif(stddev_pop({c}) OVER (), 0), 0.0) AS {c}"
+               for c in PREDICTORS)
+
+STANDARDIZE_PREDICTORS_SQL = f"WITH {PANEL_CTE} SELECT basin_id, date, {_Z} FROM panel"
+
+SEASONAL_ENCODING_SQL = f"""WITH {PANEL_CTE}
+  SELECT basin_id, date, CAST(dayofyear(date) AS INTEGER) AS doy,
+         sin(2 * pi() * dayofyear(date) / 365.25) AS doy_sin, cos(2 * pi() * dayofyear(date) / 365.25) AS doy_cos
+  FROM panel"""
+
+STANDARDIZE_FLOW_PER_BASIN_SQL = f"""WITH {PANEL_CTE}
+  SELECT basin_id, date, streamflow,
+         (streamflow - avg(streamflow) OVER (PARTITION BY basin_id))
+           / nullif(stddev_samp(streamflow) OVER (PARTITION BY basin_id), 0) AS z
+  FROM panel"""

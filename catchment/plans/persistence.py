@@ -98,9 +98,9 @@ def residual_summary(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.min("abs_log").alias("min_abs"), F.min_by("diff_mm", "abs_log").alias("min_diff"))
     med_abs = exact_quantile_columns(rows, [], "abs_log", {"med_abs": 0.5}).select("med_abs")
     med_diff = exact_quantile_columns(rows, [], "diff_mm", {"med_diff": 0.5}).select("med_diff")
-    # Three one-row aggregates side by side.
-    one = ends.withColumn("_k", F.lit(1)).join(med_abs.withColumn("_k", F.lit(1)), "_k").join(
-        med_diff.withColumn("_k", F.lit(1)), "_k")
+    # Three aggregates side by side; ``ends`` always has its one row, the medians none when empty.
+    one = ends.withColumn("_k", F.lit(1)).join(med_abs.withColumn("_k", F.lit(1)), "_k", "left").join(
+        med_diff.withColumn("_k", F.lit(1)), "_k", "left")
     stats = F.array(
         F.struct(F.lit("max").alias("statistic"), F.col("max_abs").alias("abs_log"), F.col("max_diff").alias("diff_mm")),
         F.struct(F.lit("median").alias("statistic"), F.col("med_abs").alias("abs_log"), F.col("med_diff").alias("diff_mm")),
@@ -217,3 +217,24 @@ PERSISTENCE_METRICS_SQL = f"""WITH {PANEL_CTE},
   SELECT split, count(*) AS n_rows, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
          1 - avg(e * e) / nullif(var_pop(o), 0) AS r2, 1 - sum(e * e) / nullif(var_pop(o) * count(*), 0) AS nse
   FROM tagged GROUP BY split"""
+
+TOP_HYDROGRAPHS_SQL = f"""WITH {TEST_SKILL_CTE},
+  top AS (SELECT basin_id FROM basin_skill ORDER BY kge DESC NULLS LAST, basin_id LIMIT 6)
+  SELECT basin_id, date, o AS observed, p AS predicted FROM test_rows
+  WHERE p IS NOT NULL AND basin_id IN (SELECT basin_id FROM top)"""
+
+BASIN_SKILL_BY_CLUSTER_SQL = f"""WITH {TEST_SKILL_CTE}
+  SELECT c.kmeans_cluster, count(*) AS n_basins, avg(s.nse) AS mean_nse, median(s.nse) AS median_nse,
+         avg(s.kge) AS mean_kge, median(s.kge) AS median_kge
+  FROM basin_skill s LEFT JOIN basin_clusters c ON s.basin_id = c.basin_id
+  GROUP BY c.kmeans_cluster"""
+
+RESIDUAL_SUMMARY_SQL = f"""WITH {PANEL_CTE},
+  scored AS (
+    SELECT streamflow AS o, lag(streamflow) OVER (PARTITION BY basin_id ORDER BY date) AS p FROM panel),
+  res AS (SELECT abs(ln(o) - ln(p)) AS abs_log, abs(o - p) AS diff_mm FROM scored WHERE o > 0 AND p > 0),
+  stats AS (
+    SELECT 'max' AS statistic, max(abs_log) AS abs_log, arg_max(diff_mm, abs_log) AS diff_mm FROM res
+    UNION ALL SELECT 'median', median(abs_log), median(diff_mm) FROM res
+    UNION ALL SELECT 'min', min(abs_log), arg_min(diff_mm, abs_log) FROM res)
+  SELECT statistic, abs_log, exp(abs_log) AS ratio, diff_mm FROM stats"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchment.columns import WEATHER_VARS
 from catchment.plans.flow import clean_flow, load_flow
-from catchment.plans.weather import clean_daily, daily_bounds, load_daily, weekly_from_daily
+from catchment.plans.weather import CLEAN_DAILY_CTE, clean_daily, daily_bounds, load_daily, weekly_from_daily
 from catchment.sql import lit, q, run
 
 DEFAULT_YEAR = 2000
@@ -107,3 +107,11 @@ def gather_variables(spark: SparkSession, source_dir: str, basin_id: str | None
     if not parts:
         return spark.createDataFrame([], "variable string, date date, value double")
     return run(" UNION ALL ".join(parts), **frames)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables: the default slice, every variable of the
+# smallest basin id in the year 2000.
+BASIN_YEAR_SLICE_SQL = f"""WITH {CLEAN_DAILY_CTE}
+  SELECT date, {", ".join(WEATHER_VARS)} FROM clean_daily
+  WHERE basin_id = (SELECT min(basin_id) FROM meteo_daily) AND year(date) = {DEFAULT_YEAR}
+  ORDER BY date"""
