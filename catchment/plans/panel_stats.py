@@ -207,3 +207,21 @@ STANDARDIZE_FLOW_PER_BASIN_SQL = f"""WITH {PANEL_CTE}
          (streamflow - avg(streamflow) OVER (PARTITION BY basin_id))
            / nullif(stddev_samp(streamflow) OVER (PARTITION BY basin_id), 0) AS z
   FROM panel"""
+
+STATIC_SKEW_SCREEN_SQL = f"""WITH {PANEL_CTE},
+  per_basin AS (
+    SELECT basin_id, {", ".join(f"CAST(max({c}) AS DOUBLE) AS {c}" for c in PANEL_STATIC)}
+    FROM panel GROUP BY basin_id),
+  long AS (SELECT attribute, x FROM per_basin UNPIVOT (x FOR attribute IN ({", ".join(PANEL_STATIC)}))),
+  centred AS (SELECT attribute, x - avg(x) OVER (PARTITION BY attribute) AS d FROM long),
+  moments AS (
+    SELECT attribute, count(*) AS n, avg(d * d) AS m2, avg(d * d * d) AS m3 FROM centred GROUP BY attribute),
+  attrs AS (SELECT unnest([{", ".join(f"'{c}'" for c in PANEL_STATIC)}]) AS attribute),
+  scored AS (
+    SELECT a.attribute, coalesce(m.n, 0) AS n,
+           CASE WHEN m.n >= 3 AND m.m2 > 0 THEN sqrt(m.n * (m.n - 1)) / (m.n - 2) * m.m3 / pow(m.m2, 1.5) END
+             AS skewness
+    FROM attrs a LEFT JOIN moments m ON a.attribute = m.attribute)
+  SELECT attribute, n, skewness, coalesce(abs(skewness) > 1.0, false) AS flagged,
+         CAST(row_number() OVER (ORDER BY skewness DESC NULLS LAST, attribute) AS INTEGER) AS rank
+  FROM scored"""

@@ -312,3 +312,38 @@ def read_feature_state(spark: SparkSession, path: str) -> FeatureState:
 
 
 __all__ = ["SCHEMAS"]
+
+
+# Reference SQL (DuckDB dialect) over the raw theme tables: the missing profile of the joined
+# themes, the sparse-column screen over target-bearing basins, and the gauge catalogue.
+def _is_missing(name: str, dtype: T.DataType) -> str:
+    return f"{name} IS NULL OR isnan({name})" if isinstance(dtype, T.DoubleType) else f"{name} IS NULL"
+
+
+_THEME_FIELDS = [(f.name, f.dataType) for t in THEMES for f in SCHEMAS[t].fields if f.name != "basin_id"]
+_ATTRS = ", ".join(n for n, _ in _THEME_FIELDS)
+_MISSING_COUNTS = ", ".join(f"count(*) FILTER (WHERE {_is_missing(n, d)}) AS {n}" for n, d in _THEME_FIELDS)
+JOINED_THEMES_CTE = f"""
+  joined AS (SELECT * FROM {THEMES[0]} {" ".join(f"FULL JOIN {t} USING (basin_id)" for t in THEMES[1:])})"""
+
+ATTRIBUTE_MISSING_PROFILE_SQL = f"""WITH {JOINED_THEMES_CTE},
+  counts AS (SELECT count(*) AS joined_rows, {_MISSING_COUNTS} FROM joined)
+  SELECT column_name, missing_count, missing_count / joined_rows AS missing_share,
+         missing_count / joined_rows > {MISSING_REPORT_SHARE} AS above_5pct
+  FROM counts UNPIVOT (missing_count FOR column_name IN ({_ATTRS}))"""
+
+DROP_SPARSE_COLUMNS_SQL = f"""WITH {JOINED_THEMES_CTE},
+  counts AS (SELECT count(*) AS target_rows, {_MISSING_COUNTS} FROM joined
+             WHERE {TARGET} IS NOT NULL AND NOT isnan({TARGET}))
+  SELECT column_name, missing_count / target_rows AS missing_share,
+         missing_count / target_rows > {MAX_SPARSE_SHARE} AS dropped
+  FROM counts UNPIVOT (missing_count FOR column_name IN ({_ATTRS}))"""
+
+BASIN_CATALOGUE_SQL = """
+  SELECT g.basin_id, upper(regexp_replace(g.country, '^\\s+|\\s+$', '', 'g')) AS country,
+         nfc_normalize(regexp_replace(regexp_replace(g.gauge_name, '\\s+', ' ', 'g'), '^ | $', '', 'g'))
+           AS gauge_name,
+         g.river, CASE WHEN isnan(g.area_estre) THEN NULL ELSE g.area_estre END AS area_estre,
+         CASE WHEN isnan(g.lon) THEN NULL ELSE g.lon END AS lon, CASE WHEN isnan(g.lat) THEN NULL ELSE g.lat END AS lat,
+         c.kmeans_cluster
+  FROM gauges g LEFT JOIN basin_clusters c ON g.basin_id = c.basin_id"""

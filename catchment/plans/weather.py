@@ -120,3 +120,18 @@ CLEAN_DAILY_CTE = f"""
 INGEST_DAILY_WEATHER_SQL = f"WITH {CLEAN_DAILY_CTE} SELECT * FROM clean_daily"
 
 WEEKLY_WEATHER_SQL = f"WITH {CLEAN_DAILY_CTE} SELECT * FROM weekly_weather"
+
+DAILY_WEATHER_QUALITY_SQL = f"""WITH {CLEAN_DAILY_CTE},
+  delivered AS (
+    SELECT basin_id, date, delivered_at, source_file, {_NAN_TO_NULL} FROM meteo_daily
+    WHERE basin_id IS NOT NULL AND date IS NOT NULL),
+  per_basin AS (
+    SELECT basin_id, count(*) AS rows, count(DISTINCT delivered_at) AS versions FROM delivered GROUP BY basin_id),
+  distinct_rows AS (SELECT basin_id, count(*) AS n FROM (SELECT DISTINCT * FROM delivered) GROUP BY basin_id),
+  days AS (
+    SELECT basin_id, count(*) AS days, min(date) AS first_day, max(date) AS last_day,
+           count(*) FILTER (WHERE p_mean IS NULL) AS null_cells_p_mean
+    FROM clean_daily GROUP BY basin_id)
+  SELECT b.basin_id, b.rows, d.days, b.rows - r.n AS exact_repeats, b.versions, d.first_day, d.last_day,
+         CAST(d.last_day - d.first_day + 1 - d.days AS BIGINT) AS gap_days, d.null_cells_p_mean
+  FROM per_basin b JOIN distinct_rows r ON b.basin_id = r.basin_id JOIN days d ON b.basin_id = d.basin_id"""
