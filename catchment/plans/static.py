@@ -347,3 +347,38 @@ BASIN_CATALOGUE_SQL = """
          CASE WHEN isnan(g.lon) THEN NULL ELSE g.lon END AS lon, CASE WHEN isnan(g.lat) THEN NULL ELSE g.lat END AS lat,
          c.kmeans_cluster
   FROM gauges g LEFT JOIN basin_clusters c ON g.basin_id = c.basin_id"""
+
+MODEL_KEYS_CTE = f"""{JOINED_THEMES_CTE},
+  model_keys AS (
+    SELECT basin_id, row_number() OVER (ORDER BY md5('{SEED}:' || basin_id), basin_id) AS position,
+           count(*) OVER () AS n
+    FROM (SELECT DISTINCT basin_id FROM joined WHERE {TARGET} > 0 AND NOT isnan({TARGET})))"""
+
+HOLDOUT_SPLIT_SQL = f"""WITH {MODEL_KEYS_CTE}
+  SELECT basin_id, CASE WHEN position <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM model_keys"""
+
+ASSIGN_FOLDS_SQL = f"""WITH {MODEL_KEYS_CTE},
+  cut AS (SELECT *, n // 5 AS base, n % 5 AS rem FROM model_keys)
+  SELECT basin_id, CAST(CASE WHEN position <= rem * (base + 1) THEN (position - 1) // (base + 1) + 1
+                             ELSE rem + (position - rem * (base + 1) - 1) // base + 1 END AS INTEGER) AS fold
+  FROM cut"""
+
+_NUMERIC_FIELDS = [n for n, d in _THEME_FIELDS if isinstance(d, (T.DoubleType, T.IntegerType))]
+
+DESCRIBE_ATTRIBUTES_SQL = f"""WITH {JOINED_THEMES_CTE},
+  bearing AS (SELECT * FROM joined WHERE {TARGET} IS NOT NULL AND NOT isnan({TARGET})),
+  shares AS (
+    SELECT column_name, missing_count / target_rows AS share FROM (
+      SELECT count(*) AS target_rows, {_MISSING_COUNTS} FROM bearing)
+    UNPIVOT (missing_count FOR column_name IN ({_ATTRS}))),
+  long AS (
+    SELECT column_name, value FROM (
+      SELECT {", ".join(f"CASE WHEN {_is_missing(n, d)} THEN NULL ELSE CAST({n} AS DOUBLE) END AS {n}"
+                        for n, d in _THEME_FIELDS if n in _NUMERIC_FIELDS)} FROM bearing)
+    UNPIVOT (value FOR column_name IN ({", ".join(_NUMERIC_FIELDS)})))
+  SELECT l.column_name, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+         quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+         max(value) AS max
+  FROM long l JOIN shares s ON l.column_name = s.column_name
+  WHERE s.share <= {MAX_SPARSE_SHARE}
+  GROUP BY l.column_name"""
