@@ -238,3 +238,41 @@ RESIDUAL_SUMMARY_SQL = f"""WITH {PANEL_CTE},
     UNION ALL SELECT 'median', median(abs_log), median(diff_mm) FROM res
     UNION ALL SELECT 'min', min(abs_log), arg_min(diff_mm, abs_log) FROM res)
   SELECT statistic, abs_log, exp(abs_log) AS ratio, diff_mm FROM stats"""
+
+LOG_RESIDUALS_CTE = f"""{PANEL_CTE},
+  log_residuals AS (
+    SELECT ln(o) - ln(p) AS r FROM (
+      SELECT streamflow AS o, lag(streamflow) OVER (PARTITION BY basin_id ORDER BY date) AS p FROM panel)
+    WHERE o > 0 AND p > 0)"""
+
+RESIDUAL_HISTOGRAM_SQL = f"""WITH {LOG_RESIDUALS_CTE},
+  st AS (
+    SELECT count(*) AS n, min(r) AS lo, max(r) AS hi, max(r) - min(r) AS span,
+           quantile_cont(r, 0.75) - quantile_cont(r, 0.25) AS iqr FROM log_residuals HAVING count(*) > 0),
+  widths AS (
+    SELECT *, span / (ceil(log2(n)) + 1) AS sturges, 2.0 * iqr * pow(n, -1.0 / 3.0) AS fd FROM st),
+  sized AS (
+    SELECT *, CASE WHEN fd > 0 THEN least(sturges, fd) ELSE sturges END AS width FROM widths),
+  binned AS (
+    SELECT *, CAST(CASE WHEN width > 0 THEN greatest(1, ceil(span / width)) ELSE 1 END AS INTEGER) AS bins
+    FROM sized),
+  edges AS (
+    SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * (span / bins) AS lower,
+           CASE WHEN i >= bins THEN hi ELSE lo + i * (span / bins) END AS upper, i = bins AS last
+    FROM binned, range(1, bins + 1) t(i))
+  SELECT e.bin, e.lower, e.upper, count(x.r) AS count
+  FROM edges e LEFT JOIN log_residuals x
+    ON x.r >= e.lower AND (x.r < e.upper OR (e.last AND x.r <= e.upper))
+  GROUP BY e.bin, e.lower, e.upper"""
+
+RESIDUAL_DENSITY_SQL = f"""WITH {LOG_RESIDUALS_CTE},
+  st AS (
+    SELECT count(*) AS n, min(r) AS lo, max(r) AS hi, stddev_samp(r) * pow(count(*), -0.2) AS h
+    FROM log_residuals HAVING count(*) > 0 AND stddev_samp(r) > 0),
+  grid AS (
+    SELECT CAST(i + 1 AS INTEGER) AS point,
+           CASE WHEN i = 199 THEN hi + 3 * h ELSE (lo - 3 * h) + i * (((hi + 3 * h) - (lo - 3 * h)) / 199) END AS x,
+           h, n
+    FROM st, range(0, 200) t(i))
+  SELECT g.point, g.x, sum(exp(-0.5 * pow((g.x - x.r) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) AS density
+  FROM grid g, log_residuals x GROUP BY g.point, g.x, g.h, g.n"""

@@ -382,3 +382,21 @@ DESCRIBE_ATTRIBUTES_SQL = f"""WITH {JOINED_THEMES_CTE},
   FROM long l JOIN shares s ON l.column_name = s.column_name
   WHERE s.share <= {MAX_SPARSE_SHARE}
   GROUP BY l.column_name"""
+
+LITHOLOGY_ONE_HOT_SQL = f"""WITH {MODEL_KEYS_CTE},
+  classed AS (
+    SELECT k.basin_id, CASE WHEN k.position <= ceil(0.2 * k.n) THEN 'test' ELSE 'train' END AS split,
+           coalesce(lower(trim(j.lit_dom)), 'other') AS cls
+    FROM model_keys k JOIN joined j ON k.basin_id = j.basin_id),
+  kept AS (
+    SELECT cls FROM (SELECT cls, count(*) AS n FROM classed WHERE split = 'train' GROUP BY cls)
+    ORDER BY n DESC, cls LIMIT 6),
+  grouped AS (
+    SELECT basin_id, split, CASE WHEN cls IN (SELECT cls FROM kept) THEN cls ELSE 'other' END AS lith_group
+    FROM classed),
+  categories AS (
+    SELECT coalesce(list(lith_group ORDER BY lith_group), []) AS cats
+    FROM (SELECT DISTINCT lith_group FROM grouped WHERE split = 'train'))
+  SELECT g.basin_id, g.lith_group,
+         CAST(list_transform(c.cats, lambda x: CASE WHEN g.lith_group = x THEN 1 ELSE 0 END) AS INTEGER[]) AS onehot
+  FROM grouped g CROSS JOIN categories c"""

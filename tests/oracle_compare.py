@@ -42,7 +42,15 @@ def _null(x) -> bool:
         return False
 
 
+def _is_seq(x) -> bool:
+    return isinstance(x, (list, tuple, np.ndarray))
+
+
 def _same(a, b, rel: float, abs_tol: float) -> bool:
+    if _is_seq(a) or _is_seq(b):
+        if not (_is_seq(a) and _is_seq(b)) or len(a) != len(b):
+            return False
+        return all(_same(x, y, rel, abs_tol) for x, y in zip(a, b))
     a_null, b_null = _null(a), _null(b)
     if a_null or b_null:
         return a_null and b_null
