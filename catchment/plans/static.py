@@ -287,7 +287,7 @@ def ingest_attribute_themes(spark: SparkSession, source_dir: str, tables: list[s
     for name in tables or EXPECTED_TABLES:
         if table_exists(spark, source_dir, name):
             t = read_table(spark, source_dir, name)
-            parts.append(run(f"SELECT {lit(name)} AS table_name, TRUE AS present, CAST(sum(c) AS BIGINT) AS n_rows, "
+            parts.append(run(f"SELECT {lit(name)} AS table_name, TRUE AS present, CAST(coalesce(sum(c), 0) AS BIGINT) AS n_rows, "
                              f"count(basin_id) AS n_basins, CAST(count_if(c > 1) AS BIGINT) AS n_dup_keys "
                              f"FROM (SELECT basin_id, count(1) AS c FROM {{t}} GROUP BY basin_id)", t=t))
         else:
@@ -400,3 +400,8 @@ LITHOLOGY_ONE_HOT_SQL = f"""WITH {MODEL_KEYS_CTE},
   SELECT g.basin_id, g.lith_group,
          CAST(list_transform(c.cats, lambda x: CASE WHEN g.lith_group = x THEN 1 ELSE 0 END) AS INTEGER[]) AS onehot
   FROM grouped g CROSS JOIN categories c"""
+
+INGEST_ATTRIBUTE_THEMES_SQL = "\n  UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, TRUE AS present, CAST(coalesce(sum(c), 0) AS BIGINT) AS n_rows, "
+    f"count(basin_id) AS n_basins, count(*) FILTER (WHERE c > 1) AS n_dup_keys "
+    f"FROM (SELECT basin_id, count(*) AS c FROM {name} GROUP BY basin_id)" for name in EXPECTED_TABLES)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from catchment.columns import WEATHER_VARS
-from catchment.plans.flow import clean_flow, load_flow
+from catchment.plans.flow import CLEAN_FLOW_CTE, clean_flow, load_flow
 from catchment.plans.weather import CLEAN_DAILY_CTE, clean_daily, daily_bounds, load_daily, weekly_from_daily
 from catchment.sql import lit, q, run
 
@@ -115,3 +115,28 @@ BASIN_YEAR_SLICE_SQL = f"""WITH {CLEAN_DAILY_CTE}
   SELECT date, {", ".join(WEATHER_VARS)} FROM clean_daily
   WHERE basin_id = (SELECT min(basin_id) FROM meteo_daily) AND year(date) = {DEFAULT_YEAR}
   ORDER BY date"""
+
+_VARS = ", ".join(WEATHER_VARS)
+_YEAR_DAYS_CTE = f"""{CLEAN_FLOW_CTE}, {CLEAN_DAILY_CTE},
+  chosen AS (SELECT min(basin_id) AS basin_id FROM meteo_daily),
+  year_days AS (
+    SELECT basin_id, date, {_VARS} FROM clean_daily
+    WHERE basin_id = (SELECT basin_id FROM chosen) AND year(date) = {DEFAULT_YEAR})"""
+
+GATHER_VARIABLES_SQL = f"""WITH {_YEAR_DAYS_CTE}
+  SELECT variable, date, value FROM (SELECT date, {_VARS} FROM year_days)
+    UNPIVOT INCLUDE NULLS (value FOR variable IN ({_VARS}))
+  UNION ALL
+  SELECT 'streamflow', date, streamflow FROM clean_flow
+  WHERE basin_id = (SELECT basin_id FROM chosen) AND year(date) = {DEFAULT_YEAR}"""
+
+COMPARE_DAILY_WEEKLY_SQL = f"""WITH {_YEAR_DAYS_CTE},
+  d AS (
+    SELECT basin_id, date, CAST(date + CAST(7 - isodow(date) AS INTEGER) AS DATE) AS week_end, variable, daily
+    FROM year_days UNPIVOT INCLUDE NULLS (daily FOR variable IN ({_VARS}))),
+  w AS (
+    SELECT basin_id, date, variable, weekly FROM weekly_weather
+    UNPIVOT INCLUDE NULLS (weekly FOR variable IN ({_VARS})))
+  SELECT d.variable, d.date, d.daily, d.week_end, w.weekly, f.streamflow, CAST(NULL AS VARCHAR) AS flag
+  FROM d LEFT JOIN w ON d.basin_id = w.basin_id AND d.week_end = w.date AND d.variable = w.variable
+  LEFT JOIN clean_flow f ON d.basin_id = f.basin_id AND d.week_end = f.date"""
