@@ -11,7 +11,7 @@ from catchment.operators.quality import drop_incomplete_years, missing_by_entity
 from catchment.plans.flow import CLEAN_FLOW_CTE, clean_flow, load_flow, qualified_from_flow
 from catchment.plans.weather import (CLEAN_DAILY_CTE, clean_daily, daily_bounds, keyed_deliveries, load_daily,
                                      weekly_from_daily)
-from catchment.session import prepare, run_folder
+from catchment.session import materialize, prepare, run_folder
 from catchment.sources.sinks import stage_table
 from catchment.sources.tables import read_table
 from catchment.sql import cols, run
@@ -30,12 +30,14 @@ def panel_static(spark: SparkSession, source_dir: str) -> DataFrame:
 def aligned_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid flow weeks of qualified basins joined to their weekly weather, with the year.
 
-    The qualified set is applied once, to the raw deliveries, so that both the
+    The qualified set is applied to the raw deliveries, so that both the
     de-duplication shuffle and the week spine only see qualified basins.
     """
     prepare(spark)
     flow = clean_flow(load_flow(spark, source_dir))
-    qualified = qualified_from_flow(flow)
+    # One row per basin, saved once: the optimizer pushes this set into the daily scan and
+    # into every static theme, and each of those would otherwise recompute it from the flow.
+    qualified = materialize(qualified_from_flow(flow).select("basin_id"))
     raw = run("SELECT * FROM {raw} WHERE basin_id IN (SELECT basin_id FROM {q})",
               raw=keyed_deliveries(load_daily(spark, source_dir)), q=qualified)
     weekly = weekly_from_daily(clean_daily(raw), daily_bounds(raw))
