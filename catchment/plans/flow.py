@@ -68,6 +68,36 @@ def qualified_basins(spark: SparkSession, source_dir: str) -> DataFrame:
     return qualified_from_flow(clean_flow(load_flow(spark, source_dir)))
 
 
+def record_gaps(flow: DataFrame) -> DataFrame:
+    """Runs of consecutive missing weeks per basin between its first and last valid week.
+
+    A week is missing when its row is absent or its flow is NULL.  Missing weeks
+    are numbered by their week index minus their rank among the basin's missing
+    weeks, which is constant within a run (gaps and islands).  The window holds
+    one basin's missing weeks, a group bounded by the record length.
+    """
+    return run("""
+      WITH bounds AS (SELECT basin_id, min(date) AS lo, max(date) AS hi FROM {f} GROUP BY basin_id),
+      spine AS (SELECT basin_id, explode(sequence(lo, hi, INTERVAL 7 DAYS)) AS date FROM bounds),
+      missing AS (
+        SELECT s.basin_id, s.date, f.basin_id IS NULL AS absent
+        FROM spine s LEFT JOIN {f} f ON s.basin_id = f.basin_id AND s.date = f.date
+        WHERE f.basin_id IS NULL OR f.streamflow IS NULL),
+      runs AS (
+        SELECT *, datediff(date, DATE'1900-01-07') DIV 7
+                  - row_number() OVER (PARTITION BY basin_id ORDER BY date) AS run
+        FROM missing)
+      SELECT basin_id, min(date) AS gap_start, max(date) AS gap_end, count(1) AS n_weeks,
+             count_if(NOT absent) AS n_null, count_if(absent) AS n_absent
+      FROM runs GROUP BY basin_id, run""", f=flow)
+
+
+def basin_record_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of missing weekly flow per basin (start, end, length, null and absent weeks), the
+    record holes that keep basins from qualifying."""
+    return record_gaps(clean_flow(load_flow(spark, source_dir)))
+
+
 # Reference SQL (DuckDB dialect) over the raw table ``flow_weekly``: a second, independent
 # statement of the cleaned flow, its yearly completeness and the qualified basins.
 CLEAN_FLOW_CTE = """
@@ -91,3 +121,19 @@ INGEST_WEEKLY_FLOW_SQL = f"WITH {CLEAN_FLOW_CTE} SELECT basin_id, date, streamfl
 FLOW_YEARLY_COMPLETENESS_SQL = f"WITH {CLEAN_FLOW_CTE} SELECT * FROM flow_years"
 
 QUALIFIED_BASINS_SQL = f"WITH {CLEAN_FLOW_CTE} SELECT basin_id, complete_years FROM qualified"
+
+BASIN_RECORD_GAPS_SQL = f"""WITH {CLEAN_FLOW_CTE},
+  spine AS (
+    SELECT basin_id, CAST(unnest(generate_series(CAST(min(date) AS TIMESTAMP), CAST(max(date) AS TIMESTAMP),
+                                                 INTERVAL 7 DAY)) AS DATE) AS date
+    FROM clean_flow GROUP BY basin_id),
+  missing AS (
+    SELECT s.basin_id, s.date, f.basin_id IS NULL AS absent
+    FROM spine s LEFT JOIN clean_flow f ON s.basin_id = f.basin_id AND s.date = f.date
+    WHERE f.basin_id IS NULL OR f.streamflow IS NULL),
+  runs AS (
+    SELECT *, (s.date - DATE '1900-01-07') // 7 - row_number() OVER (PARTITION BY basin_id ORDER BY date) AS run
+    FROM missing s)
+  SELECT basin_id, min(date) AS gap_start, max(date) AS gap_end, count(*) AS n_weeks,
+         count(*) FILTER (WHERE NOT absent) AS n_null, count(*) FILTER (WHERE absent) AS n_absent
+  FROM runs GROUP BY basin_id, run"""
