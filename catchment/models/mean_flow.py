@@ -9,8 +9,6 @@ squared error).  Both are persisted and reloaded together.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -82,9 +80,13 @@ def locate(predictions: DataFrame, gauges: DataFrame) -> DataFrame:
         ON p.basin_id = g.basin_id""", p=predictions, g=gauges)
 
 
-def tree_stage_path(model_path: str) -> str:
-    """Folder of the saved boosted-tree stage inside a saved pipeline."""
-    stages = f"{model_path}/learner/stages"
-    local = stages[len("file:"):] if stages.startswith("file:") else stages
-    names = sorted(os.listdir(local))
-    return f"{stages}/{[n for n in names if 'GBT' in n][-1]}"
+def tree_stage_path(model_path: str, model: PipelineModel) -> str:
+    """Folder of the saved boosted-tree stage inside a saved pipeline.
+
+    A saved pipeline keeps stage ``i`` in ``stages/<i>_<uid>``, ``i`` padded to
+    the width of the stage count, so the folder follows from the loaded model
+    without listing the (possibly remote) file system.
+    """
+    stages = model.stages
+    idx = len(stages) - 1
+    return f"{model_path}/learner/stages/{idx:0{len(str(len(stages)))}d}_{stages[idx].uid}"

@@ -26,7 +26,7 @@ def _fitted(spark: SparkSession, source_dir: str, model_dir: str | None = None):
         from catchment.plans.static import labelled_basins
         rows, _ = labelled_basins(spark, source_dir)
     state, model = mf.load(spark, f"{model_dir}/model")
-    nodes = tree_nodes(spark, mf.tree_stage_path(f"{model_dir}/model"))
+    nodes = tree_nodes(spark, mf.tree_stage_path(f"{model_dir}/model", model))
     slots = feature_slots(state)
     values = ", ".join(f"({i}, {lit(src)}, {lit(label)})" for i, (src, label) in enumerate(slots))
     slot_table = spark.sql(f"SELECT CAST(slot AS INT) AS slot, source_column, "
