@@ -61,9 +61,24 @@ def _same(a, b, rel: float, abs_tol: float) -> bool:
     return pd.Timestamp(a) == pd.Timestamp(b) if hasattr(a, "year") and hasattr(b, "year") else a == b
 
 
+# Spark type names and the DuckDB types that state the same values.
+_TYPES = {"string": {"VARCHAR"}, "int": {"INTEGER"}, "bigint": {"BIGINT"}, "double": {"DOUBLE"},
+          "date": {"DATE"}, "timestamp": {"TIMESTAMP WITH TIME ZONE", "TIMESTAMP"}, "boolean": {"BOOLEAN"},
+          "array<int>": {"INTEGER[]"}, "array<array<double>>": {"DOUBLE[][]"}}
+
+
+def assert_same_types(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
+    rel = con.sql(sql)
+    for field, (name, dtype) in zip(spark_df.schema.fields, zip(rel.columns, rel.types)):
+        spark_type = field.dataType.simpleString()
+        assert str(dtype) in _TYPES.get(spark_type, {spark_type.upper()}), (field.name, spark_type, name, str(dtype))
+
+
 def assert_matches(spark_df, con: duckdb.DuckDBPyConnection, sql: str, key: list[str],
                    rel: float = 1e-6, abs_tol: float = 1e-9) -> int:
-    """Assert that the Spark result and the SQL result hold the same rows (by ``key``)."""
+    """Assert that the Spark result and the SQL result hold the same rows (by ``key``) with the
+    same column types."""
+    assert_same_types(spark_df, con, sql)
     got = _normalise(spark_df.toPandas())
     want = _normalise(con.execute(sql).df())
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
