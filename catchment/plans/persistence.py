@@ -48,7 +48,8 @@ def test_period_skill(spark: SparkSession, source_dir: str) -> DataFrame:
 def persistence_basin_skill(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """NSE and KGE per basin of the persistence forecast over the test period (after 2010),
     also written as CSV with a header."""
-    skill = test_period_skill(spark, source_dir)
+    # One row per basin, saved once: the CSV and the returned table read the same copy.
+    skill = materialize(test_period_skill(spark, source_dir))
     out = out_dir or run_folder(spark, "persistence_basin_skill")
     export_csv(skill, f"{out}/basin_scores_csv")
     return skill
