@@ -383,7 +383,7 @@ DESCRIBE_ATTRIBUTES_SQL = f"""WITH {JOINED_THEMES_CTE},
   WHERE s.share <= {MAX_SPARSE_SHARE}
   GROUP BY l.column_name"""
 
-LITHOLOGY_ONE_HOT_SQL = f"""WITH {MODEL_KEYS_CTE},
+LITHOLOGY_CTE = f"""{MODEL_KEYS_CTE},
   classed AS (
     SELECT k.basin_id, CASE WHEN k.position <= ceil(0.2 * k.n) THEN 'test' ELSE 'train' END AS split,
            coalesce(lower(trim(j.lit_dom)), 'other') AS cls
@@ -396,11 +396,26 @@ LITHOLOGY_ONE_HOT_SQL = f"""WITH {MODEL_KEYS_CTE},
     FROM classed),
   categories AS (
     SELECT coalesce(list(lith_group ORDER BY lith_group), []) AS cats
-    FROM (SELECT DISTINCT lith_group FROM grouped WHERE split = 'train'))
+    FROM (SELECT DISTINCT lith_group FROM grouped WHERE split = 'train'))"""
+
+LITHOLOGY_ONE_HOT_SQL = f"""WITH {LITHOLOGY_CTE}
   SELECT g.basin_id, g.lith_group,
          CAST(list_transform(c.cats, lambda x: CASE WHEN g.lith_group = x THEN 1 ELSE 0 END) AS INTEGER[]) AS onehot
   FROM grouped g CROSS JOIN categories c"""
 
+_FIXED_SLOTS = ([(c, f"{c} (QN)") for c in QN_FEATURES] + [(c, f"{c} (sqrt)") for c in SQRT_FEATURES]
+                + [(c, c) for c in PLAIN_FEATURES])
+
+FEATURE_LABELS_SQL = f"""WITH {LITHOLOGY_CTE},
+  slots AS (
+    SELECT * FROM (VALUES {", ".join(f"({i}, '{src}', '{label}')" for i, (src, label) in enumerate(_FIXED_SLOTS))})
+      t(slot, source_column, raw)
+    UNION ALL
+    SELECT {len(_FIXED_SLOTS)} + i - 1, '{CATEGORY_FEATURE}', '{CATEGORY_FEATURE}_' || cat
+    FROM (SELECT unnest(cats) AS cat, generate_subscripts(cats, 1) AS i FROM categories))
+  SELECT CAST(slot AS INTEGER) AS slot, source_column, regexp_replace(raw, '[\\[\\]<]', '_', 'g') AS label
+  FROM slots WHERE EXISTS (SELECT 1 FROM classed WHERE split = 'train')"""
+
 INGEST_ATTRIBUTE_THEMES_SQL = "\n  UNION ALL ".join(
     f"SELECT '{name}' AS table_name, TRUE AS present, CAST(coalesce(sum(c), 0) AS BIGINT) AS n_rows, "
     f"count(basin_id) AS n_basins, count(*) FILTER (WHERE c > 1) AS n_dup_keys "
