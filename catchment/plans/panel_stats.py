@@ -225,3 +225,11 @@ STATIC_SKEW_SCREEN_SQL = f"""WITH {PANEL_CTE},
   SELECT attribute, n, skewness, coalesce(abs(skewness) > 1.0, false) AS flagged,
          CAST(row_number() OVER (ORDER BY skewness DESC NULLS LAST, attribute) AS INTEGER) AS rank
   FROM scored"""
+
+SCALE_WEEKLY_PANEL_SQL = f"""WITH {PANEL_CTE}
+  SELECT basin_id, date, year, streamflow,
+         (streamflow - avg(streamflow) OVER (PARTITION BY basin_id))
+           / nullif(stddev_samp(streamflow) OVER (PARTITION BY basin_id), 0) AS streamflow_std,
+         sin(2 * pi() * dayofyear(date) / 365.25) AS doy_sin, cos(2 * pi() * dayofyear(date) / 365.25) AS doy_cos,
+         {_Z}
+  FROM panel"""

@@ -64,7 +64,8 @@ def _same(a, b, rel: float, abs_tol: float) -> bool:
 # Spark type names and the DuckDB types that state the same values.
 _TYPES = {"string": {"VARCHAR"}, "int": {"INTEGER"}, "bigint": {"BIGINT"}, "double": {"DOUBLE"},
           "date": {"DATE"}, "timestamp": {"TIMESTAMP WITH TIME ZONE", "TIMESTAMP"}, "boolean": {"BOOLEAN"},
-          "array<int>": {"INTEGER[]"}, "array<array<double>>": {"DOUBLE[][]"}}
+          "array<int>": {"INTEGER[]"}, "array<array<double>>": {"DOUBLE[][]"}, "float": {"FLOAT"},
+          "array<float>": {"FLOAT[]"}, "array<array<float>>": {"FLOAT[][]"}}
 
 
 def assert_same_types(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
