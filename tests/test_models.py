@@ -41,3 +41,18 @@ def test_reloaded_mean_flow_model_scores_like_the_fitted_one(spark, small):
     assert fitted and set(fitted) <= set(rescored)
     for basin, value in fitted.items():
         assert abs(rescored[basin] - value) < 1e-9
+
+
+def test_kfold_report_covers_every_basin_once_and_averages_the_folds(spark, small):
+    from catchment.plans.static import assign_folds
+
+    report = mean_flow.kfold_mean_flow_report(spark, small).toPandas().set_index("fold")
+    folds = assign_folds(spark, small).toPandas()
+    per_fold = report.drop(index=0)
+    assert per_fold["n_rows"].sum() == len(folds) == report.loc[0, "n_rows"]
+    assert dict(per_fold["n_rows"]) == folds.groupby("fold").size().to_dict()
+    for col in ["rmse", "mae", "r2"]:
+        values = per_fold[col].dropna()
+        if len(values):
+            assert abs(report.loc[0, col] - values.mean()) < 1e-12
+    assert (per_fold["rmse"] >= per_fold["mae"] - 1e-12).all()
