@@ -12,7 +12,7 @@ from catchment.columns import (CATEGORY_FEATURE, PLAIN_FEATURES, QN_FEATURES, SQ
 from catchment.labels import display_labels
 from catchment.operators.attributes import merge_attributes
 from catchment.operators.quality import missing_counts
-from catchment.operators.quantile_normal import apply_landmarks, fit_landmarks
+from catchment.operators.quantile_normal import CLIP, apply_landmarks, fit_landmarks
 from catchment.operators.quantiles import exact_quantiles
 from catchment.operators.sampling import assign_folds as fold_keys
 from catchment.operators.sampling import holdout_split as split_keys
@@ -420,3 +420,71 @@ INGEST_ATTRIBUTE_THEMES_SQL = "\n  UNION ALL ".join(
     f"SELECT '{name}' AS table_name, TRUE AS present, CAST(coalesce(sum(c), 0) AS BIGINT) AS n_rows, "
     f"count(basin_id) AS n_basins, count(*) FILTER (WHERE c > 1) AS n_dup_keys "
     f"FROM (SELECT basin_id, count(*) AS c FROM {name} GROUP BY basin_id)" for name in EXPECTED_TABLES)
+
+# Reference SQL for the quantile normalisation, with its own inverse normal: Acklam's rational
+# approximation (relative error about 1e-9), not the AS 241 algorithm that the job uses.
+# Acklam's published coefficients, highest power first: central numerator (a), central
+# denominator (b), tail numerator (c) and tail denominator (d).
+_ACKLAM_A = [-3.969683028665376e+01, 2.209460984245205e+02, -2.759285104469687e+02,
+             1.383577518672690e+02, -3.066479806614716e+01, 2.506628277459239e+00]
+_ACKLAM_B = [-5.447609879822406e+01, 1.615858368580409e+02, -1.556989798598866e+02,
+             6.680131188771972e+01, -1.328068155288572e+01, 1.0]
+_ACKLAM_C = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e+00,
+             -2.549732539343734e+00, 4.374664141464968e+00, 2.938163982698783e+00]
+_ACKLAM_D = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00,
+             3.754408661907416e+00, 1.0]
+_ACKLAM_LOW = 0.02425
+
+
+def _horner(coefs: list[float], x: str) -> str:
+    expr = repr(coefs[0])
+    for c in coefs[1:]:
+        expr = f"({expr} * {x} + {c!r})"
+    return expr
+
+
+def _clipped(expr: str) -> str:
+    return f"least(greatest({expr}, {CLIP!r}), {-CLIP!r})"
+
+
+_QN_LEVELS = "[" + ", ".join(repr(j / 999) for j in range(1000)) + "]"
+
+QUANTILE_NORMALIZE_ATTRIBUTES_SQL = f"""WITH {MODEL_KEYS_CTE},
+  vals AS (
+    SELECT k.basin_id, CASE WHEN k.position <= ceil(0.2 * k.n) THEN 'test' ELSE 'train' END AS split,
+           {", ".join(f"CASE WHEN isnan(j.{c}) THEN NULL ELSE j.{c} END AS {c}" for c in QN_FEATURES)}
+    FROM model_keys k JOIN joined j ON k.basin_id = j.basin_id),
+  long AS (
+    SELECT basin_id, split, column_name, CAST(value AS DOUBLE) AS x
+    FROM vals UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(QN_FEATURES)}))),
+  marks AS (
+    SELECT column_name, CASE WHEN count(*) <= 1000 THEN list(x ORDER BY x) ELSE quantile_cont(x, {_QN_LEVELS}) END AS lm
+    FROM long WHERE split = 'train' AND x IS NOT NULL GROUP BY column_name),
+  placed AS (
+    SELECT l.basin_id, l.column_name, l.x, m.lm, len(m.lm) AS mm,
+           len(list_filter(m.lm, lambda t: t <= l.x)) - 1 AS j0, len(list_filter(m.lm, lambda t: t < l.x)) AS k0
+    FROM long l LEFT JOIN marks m ON l.column_name = m.column_name),
+  probs AS (
+    SELECT basin_id, column_name, CASE
+        WHEN x IS NULL OR lm IS NULL THEN NULL
+        WHEN x - 1e-7 < lm[1] THEN 0.0
+        WHEN x + 1e-7 > lm[mm] THEN 1.0
+        ELSE 0.5 * ((j0 + (x - lm[j0 + 1]) / (lm[j0 + 2] - lm[j0 + 1])) / (mm - 1)
+                    + (k0 - (lm[k0 + 1] - x) / (lm[k0 + 1] - lm[k0])) / (mm - 1)) END AS p
+    FROM placed),
+  terms AS (
+    SELECT basin_id, column_name, p, p - 0.5 AS qc,
+           CASE WHEN p > 0 AND p < {_ACKLAM_LOW} THEN sqrt(-2 * ln(p)) END AS ql,
+           CASE WHEN p < 1 AND p > 1 - {_ACKLAM_LOW} THEN sqrt(-2 * ln(1 - p)) END AS qu
+    FROM probs),
+  scores AS (
+    SELECT basin_id, column_name, CASE
+        WHEN p IS NULL THEN NULL
+        WHEN p <= 0 THEN {CLIP!r}
+        WHEN p >= 1 THEN {-CLIP!r}
+        WHEN p < {_ACKLAM_LOW} THEN {_clipped(f"{_horner(_ACKLAM_C, 'ql')} / {_horner(_ACKLAM_D, 'ql')}")}
+        WHEN p > 1 - {_ACKLAM_LOW} THEN {_clipped(f"-{_horner(_ACKLAM_C, 'qu')} / {_horner(_ACKLAM_D, 'qu')}")}
+        ELSE {_clipped(f"{_horner(_ACKLAM_A, 'qc * qc')} * qc / {_horner(_ACKLAM_B, 'qc * qc')}")} END AS z
+    FROM terms)
+  SELECT basin_id, {", ".join(f"max(z) FILTER (WHERE column_name = '{c}') AS {c}" for c in QN_FEATURES)}
+  FROM scores GROUP BY basin_id"""
