@@ -188,15 +188,17 @@ def adaptive_prefix(n: int, texts: np.ndarray) -> tuple[int, int]:
     """Matches to demand and the prefix length among the shared shingles (``texts``: how many texts hold
     each, rising) of a set with ``n`` shingles.
 
-    Reading costs the texts listed under the prefix; with ``m`` matches demanded, at most an ``m``-th
-    of them become candidates, each of which costs a comparison of about ``n`` shingles."""
+    Reading costs the texts listed under the prefix.  Candidates are estimated as an ``m``-th of them
+    with ``m`` matches demanded, or as the longest list where copies of one text fill all lists; each
+    costs a comparison of about ``n`` shingles."""
     alone = n - len(texts)
     least = -(-n * PERCENT // 100)
     matches = np.arange(1, min(MOST_MATCHES, least) + 1)
     lengths = np.minimum(n, n - least + matches) - alone
-    listed = np.append(0, np.cumsum(texts))[np.maximum(lengths, 0)]
-    best = int(np.argmin(listed + listed / matches * n / 8))
-    return int(matches[best]), max(0, int(lengths[best]))
+    lengths = np.maximum(lengths, 0)
+    listed, longest = np.append(0, np.cumsum(texts))[lengths], np.append(0, texts)[lengths]
+    best = int(np.argmin(listed + np.minimum(listed / matches, longest) * n / 16))
+    return int(matches[best]), int(lengths[best])
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -208,20 +210,25 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
       WHERE 100 * same >= {PERCENT} * (total - same)""", p=pairs, s=sets)
 
 
+def can_link(a: str, b: str) -> str:
+    """Sets of ``n`` shingles, of which other texts hold ``held``, overlap by no more than the smaller ``held``."""
+    return f"{100 + PERCENT} * least({a}.held, {b}.held) >= {PERCENT} * ({a}.n + {b}.n)"
+
+
 def link_groups(sets: DataFrame) -> DataFrame:
     """``id`` and ``component`` of all linked sets."""
-    listed = saved(run("SELECT id, need, size(shingles) / n AS centre, shingle FROM {s} LATERAL VIEW explode(prefix) e AS shingle",
+    listed = saved(run("SELECT id, n, need, size(shingles) AS held, shingle FROM {s} LATERAL VIEW explode(prefix) e AS shingle",
                        s=sets), "prefixes")
     links, groups = None, run("SELECT id, id AS component FROM {s} WHERE false", s=sets)
     for _ in range(HUB_ROUNDS):
         grouped = run("SELECT l.*, coalesce(g.component, l.id) AS component FROM {l} l LEFT JOIN {g} g ON l.id = g.id",
                       l=listed, g=groups)
         # Each text meets the central text of another group with which it shares most prefix entries.
-        pairs = run("""
-          WITH hubs AS (SELECT shingle, max_by(struct(id, component), struct(centre, id)) AS hub FROM {g}
+        pairs = run(f"""
+          WITH hubs AS (SELECT shingle, max_by(struct(id, component, n, held), struct(held / n, id)) AS hub FROM {{g}}
                         GROUP BY shingle HAVING min(component) < max(component)),
-               met AS (SELECT g.id AS a, h.hub.id AS b, count(1) AS n FROM {g} g JOIN hubs h ON g.shingle = h.shingle
-                       WHERE g.component <> h.hub.component GROUP BY g.id, h.hub.id)
+               met AS (SELECT g.id AS a, h.hub.id AS b, count(1) AS n FROM {{g}} g JOIN hubs h ON g.shingle = h.shingle
+                       WHERE g.component <> h.hub.component AND {can_link("g", "h.hub")} GROUP BY g.id, h.hub.id)
           SELECT a, max_by(b, struct(n, b)) AS b FROM met GROUP BY a""", g=grouped)
         new = saved(verified(pairs, sets), "links")
         if new.isEmpty():
@@ -231,13 +238,16 @@ def link_groups(sets: DataFrame) -> DataFrame:
     grouped = saved(run("SELECT l.*, coalesce(g.component, l.id) AS component FROM {l} l LEFT JOIN {g} g ON l.id = g.id",
                         l=listed, g=groups), "grouped-prefixes")
     # Linked texts of two groups share at least as many prefix entries as the less demanding one needs.
-    pairs = run("""
-      WITH entries AS (SELECT shingle, component, min(need) AS need FROM {g} GROUP BY shingle, component),
+    pairs = run(f"""
+      WITH entries AS (SELECT shingle, component, min(need) AS need, min(n) AS n, max(held) AS held FROM {{g}}
+                       GROUP BY shingle, component),
            near AS (SELECT a.component AS a, b.component AS b FROM entries a JOIN entries b
                     ON a.shingle = b.shingle AND a.component < b.component
+                    AND {can_link("a", "b")}
                     GROUP BY a.component, b.component HAVING count(1) >= min(least(a.need, b.need))),
-           members AS (SELECT DISTINCT id, component FROM {g})
-      SELECT x.id AS a, y.id AS b FROM near JOIN members x ON near.a = x.component JOIN members y ON near.b = y.component""",
+           members AS (SELECT DISTINCT id, component, n, held FROM {{g}})
+      SELECT x.id AS a, y.id AS b FROM near JOIN members x ON near.a = x.component
+      JOIN members y ON near.b = y.component AND {can_link("x", "y")}""",
                 g=grouped)
     last = verified(pairs, sets)
     return connected_components(last if links is None else links.unionAll(last))
