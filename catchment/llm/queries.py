@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchment.llm import bpe, near_duplicates, packing, personal_data, quality_rules, repeated_passages, secret_scan, shards
-from catchment.llm import token_counts
+from catchment.llm import bpe, near_duplicates, packing, personal_data, quality_rules, repeated_passages, search
+from catchment.llm import secret_scan, shards, token_counts
 from catchment.sql import run
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -83,3 +83,9 @@ def document_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents packed into windows of 2048 tokens, one row per piece."""
     packed = packing.pack_texts(documents(spark, source_dir), tokenizer(WORD_BPE))
     return run("""SELECT doc_id, start, length, crc32(token_ids) AS ids_crc32, doc_tokens, sequence_id, offset FROM {t}""", t=packed)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every twentieth document, as a query with its whole text, the ten best documents of all."""
+    docs = documents(spark, source_dir)
+    return search.search(docs, docs.where("doc_id % 20 = 0"))
