@@ -37,7 +37,7 @@ def byte_symbols() -> list[str]:
 
 
 class MergeTable:
-    """Vocabulary and merges of a byte-level BPE tokenizer file."""
+    """Vocabulary and merges of a byte-level BPE tokenizer file, with or without a mark at word ends."""
 
     def __init__(self, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as f:
@@ -46,6 +46,8 @@ class MergeTable:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in merges]
         symbols = byte_symbols()
         self.byte_ids = np.array([vocab[s] for s in symbols], np.int64)
+        end = spec["model"].get("end_of_word_suffix") or ""
+        self.last_ids = np.array([vocab[s + end] for s in symbols], np.int64)
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order.astype(np.int64)
@@ -66,8 +68,12 @@ class MergeTable:
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of non-empty words, end to end, and the number of ids of each."""
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - 1
+        symbols = self.byte_ids[data]
+        symbols[ends] = self.last_ids[data[ends]]
         word = np.repeat(np.arange(len(words)), lengths)
         done_ids, done_words = [], []
         rank = np.full(len(symbols), NONE)

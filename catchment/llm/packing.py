@@ -10,6 +10,7 @@ window exceeds the capacity, the window count rises and the merging starts again
 from __future__ import annotations
 
 import heapq
+from bisect import insort
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,33 +19,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from catchment.llm.bpe import merge_table
 from catchment.llm.frames import slices, without
 from catchment.llm.pieces import PieceIds
 
 WINDOW = 2048
 END_ID = 1
 
+# How the tokenizer splits a word, and the first character that may combine with the one before it.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+COMBINING = chr(0x300)
+
 
 def balanced_windows(sizes: np.ndarray, count: int) -> np.ndarray:
     """A window (0 to ``count - 1``) for each positive size, the windows' sums nearly equal."""
     owner = np.arange(len(sizes))  # points to an item of the same window
-    # A partition: its non-empty windows' sums in falling order, and an item of each.
-    heap = [(-int(s), i, np.array([s], np.int64), np.array([i])) for i, s in enumerate(sizes)]
+    # A partition: its non-empty windows in rising order, each as its sum and one of its items.
+    heap = [(-s, i, [(s, i)]) for i, s in enumerate(sizes.tolist())]
     heapq.heapify(heap)
     while len(heap) > 1:
-        _, i, sums, items = heapq.heappop(heap)
-        _, _, other, other_items = heapq.heappop(heap)
-        meet = len(sums) + len(other) - count
-        if meet > 0:  # the fullest of one meet the emptiest of the other
-            owner[other_items[-meet:][::-1]] = items[-meet:]
-            sums = sums.copy()
-            sums[-meet:] += other[-meet:][::-1]
-            other, other_items = other[:-meet], other_items[:-meet]
-        sums, items = np.concatenate([sums, other]), np.concatenate([items, other_items])
-        order = np.argsort(-sums, kind="stable")
-        sums, items = sums[order], items[order]
-        spread = int(sums[0]) - (int(sums[-1]) if len(sums) == count else 0)
-        heapq.heappush(heap, (-spread, i, sums, items))
+        _, i, windows = heapq.heappop(heap)
+        _, _, others = heapq.heappop(heap)
+        if len(others) > len(windows):
+            windows, others = others, windows
+        meet = max(0, len(windows) + len(others) - count)
+        # The emptiest windows of one meet the fullest of the other; the rest stay as they are.
+        met = []
+        for (s, item), (t, other) in zip(windows[:meet], others[::-1]):
+            owner[other] = item
+            met.append((s + t, item))
+        del windows[:meet]
+        joined = met + others[:len(others) - meet]
+        if len(joined) < 8:
+            for window in joined:
+                insort(windows, window)
+        else:
+            windows = sorted(windows + joined)
+        heapq.heappush(heap, ((windows[0][0] if len(windows) == count else 0) - windows[-1][0], i, windows))
     while (owner != owner[owner]).any():
         owner = owner[owner]
     return np.unique(owner, return_inverse=True)[1]
@@ -64,19 +75,38 @@ def place(sizes: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, int]:
 
 @lru_cache(maxsize=2)
 def word_ids(tokenizer_file: str) -> PieceIds:
-    """Token ids per white-space word, for a tokenizer that drops white space."""
+    """Token ids per white-space word, for a tokenizer that drops white space and folds case.
+
+    New words below the first combining character are split and merged in batches; the library
+    encodes the others, and those that may hold a special string."""
+    import regex
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    find, table = regex.compile(SPLIT).findall, merge_table(tokenizer_file)
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.array([i for x in ids for i in x], np.uint32), lengths
-
-    return PieceIds(encode)
+        parts, counts, others = [], np.zeros(len(words), np.int64), []
+        for i, word in enumerate(words):
+            word = word.decode()
+            if "<" in word or not word.isascii() and max(word) >= COMBINING:
+                others.append(i)
+            else:
+                found = find(word.lower())
+                parts += found
+                counts[i] = len(found)
+        ids, sizes = table.encode_words([p.encode() for p in parts])
+        lengths = np.diff(np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))])
+        if others:
+            encoded = [e.ids for e in tokenizer.encode_batch_fast([words[i].decode() for i in others], add_special_tokens=False)]
+            at = np.repeat(np.append(0, np.cumsum(lengths))[others], list(map(len, encoded)))
+            ids = np.insert(ids, at, [t for e in encoded for t in e])
+            lengths[others] = list(map(len, encoded))
+        return ids, lengths
+
+    return PieceIds(encode, most=700_000)
 
 
 def pack_texts(df: DataFrame, tokenizer_file: str, text: str = "text", window: int = WINDOW,
