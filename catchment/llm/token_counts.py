@@ -13,13 +13,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from catchment.llm.frames import saved, without
 from catchment.llm.pieces import piece_pattern, special_strings
 from catchment.sql import lit, q, run
 
-# Pieces in the dictionary that each task holds, and their longest length in bytes (24 MB of text).
-COMMON_PIECES = 1_000_000
+# Pieces in the dictionary that each task holds, and their longest length in bytes (10 MB of text).
+COMMON_PIECES = 400_000
 COMMON_BYTES = 24
 
 
@@ -65,25 +66,25 @@ def count_tokens(df: DataFrame, tokenizer_file: str, text: str = "text", common:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, counts = re.compile(pattern).findall, known.value
         for batch in batches:
-            sums, rest, sizes = [], [], []
+            sums, sizes, ends, rare, rare_n = [], [], [0], [], []
             for value in batch.column(0):
                 value = value.as_py() or ""
-                total, rare = 0, []
+                total = 0
                 for piece, n in Counter(find(value)).items():
                     tokens = counts.get(piece)
                     if tokens is None:
-                        rare.append({"piece": piece, "n": n})
+                        rare.append(piece)
+                        rare_n.append(n)
                     else:
                         total += n * tokens
                 sums.append(total)
-                rest.append(rare)
+                ends.append(len(rare))
                 sizes.append(len(value.encode()))
             kept = [batch.column(batch.schema.get_field_index(c)) for c in keep]
-            rare_type = pa.list_(pa.struct([("piece", pa.string()), ("n", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()),
-                                              pa.array(rest, rare_type)], names=[*keep, "n_bytes", "_known", "_rare"])
-
-    from pyspark.sql import types as T
+            pairs = pa.StructArray.from_arrays([pa.array(rare, pa.string()), pa.array(rare_n, pa.int64())], ["piece", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [*kept, pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)], names=[*keep, "n_bytes", "_known", "_rare"])
 
     schema = T.StructType([*[rows.schema[c] for c in keep], T.StructField("n_bytes", T.LongType()),
                            T.StructField("_known", T.LongType()),
