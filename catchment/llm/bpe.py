@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from catchment.llm.frames import map_texts, without
+from catchment.llm.frames import map_texts, slices, without
 from catchment.llm.pieces import PieceIds, piece_pattern
 
 NONE = np.int64(1 << 40)
@@ -168,7 +168,7 @@ def merge_table(tokenizer_file: str) -> MergeTable:
 
 @lru_cache(maxsize=2)
 def known_pieces(tokenizer_file: str) -> PieceIds:
-    return PieceIds(merge_table(tokenizer_file).encode_pieces)
+    return PieceIds(merge_table(tokenizer_file).encode_pieces, most=400_000)
 
 
 def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -186,7 +186,7 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text") -> Data
         return [pa.array(np.diff(offsets), pa.int64()), pa.array(blobs, pa.binary())]
 
     return map_texts(df, text, [T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType())],
-                     make)
+                     make, slice_bytes=4 << 20)
 
 
 def decode_texts(df: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> DataFrame:
@@ -199,13 +199,13 @@ def decode_texts(df: DataFrame, tokenizer_file: str, ids: str = "token_ids") ->
     def run(batches):
         table = merge_table(tokenizer_file)
         for batch in batches:
-            blobs = [b or b"" for b in batch.column(batch.schema.get_field_index(ids)).to_pylist()]
-            texts = []
-            for lo in range(0, len(blobs), 500):
-                part = blobs[lo:lo + 500]
-                data, n = table.decode_flat(np.frombuffer(b"".join(part), "<u4"))
-                ends = np.append(0, np.cumsum(n))[np.cumsum([0, *(len(b) // 4 for b in part)])].tolist()
-                texts += [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
+            column = batch.column(batch.schema.get_field_index(ids))
+            for lo, hi in slices(column, 2 << 20):
+                blobs = [b or b"" for b in column.slice(lo, hi - lo).to_pylist()]
+                data, n = table.decode_flat(np.frombuffer(b"".join(blobs), "<u4"))
+                ends = np.append(0, np.cumsum(n))[np.cumsum([0, *(len(b) // 4 for b in blobs)])].tolist()
+                texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays([*batch.slice(lo, hi - lo).columns, pa.array(texts, pa.string())],
+                                                 names=schema.names)
 
     return rest.mapInArrow(run, schema)
