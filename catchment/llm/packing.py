@@ -106,7 +106,7 @@ def word_ids(tokenizer_file: str) -> PieceIds:
             lengths[others] = list(map(len, encoded))
         return ids, lengths
 
-    return PieceIds(encode, most=700_000)
+    return PieceIds(encode, most=400_000)
 
 
 def pack_texts(df: DataFrame, tokenizer_file: str, text: str = "text", window: int = WINDOW,
