@@ -29,7 +29,7 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def map_texts(df: DataFrame, text: str, made: list[T.StructField],
-              make: Callable[[pa.Array], list[pa.Array]], slice_bytes: int = 2 << 20) -> DataFrame:
+              make: Callable[[pa.Array], list[pa.Array]], slice_bytes: int = 1 << 20) -> DataFrame:
     """Add the columns ``made``, computed from the text column for a slice of rows at a time.
 
     ``make`` gets the texts as an Arrow string array (NULL stays null) and returns one array per

@@ -74,7 +74,7 @@ def possible_texts(texts: DataFrame, parts: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["part", "shingles", "owners", "text_key", "owner", "n", "shared"]
         for batch in batches:
-            for lo, hi in slices(batch.column(1), 4 << 20):
+            for lo, hi in slices(batch.column(1), 2 << 20):
                 part = batch.slice(lo, hi - lo)
                 keys = part.column(0).to_pylist()
                 fresh = pa.array(list({k: i for i, k in enumerate(keys)}.values()), pa.int64())
@@ -148,7 +148,7 @@ def rare_first(texts: DataFrame) -> DataFrame:
     adaptive prefix: ``need`` and ``prefix``.  Texts that share under three quarters are gone."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch.column(1), 4 << 20):
+            for lo, hi in slices(batch.column(1), 2 << 20):
                 part = batch.slice(lo, hi - lo)
                 hashes, sizes = shingle_sets(part.column(1))
                 offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())

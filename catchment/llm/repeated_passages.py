@@ -22,7 +22,7 @@ from catchment.sql import q, run
 
 WINDOW = 35
 ANCHOR = 4
-CHUNK_ROWS = 40_000
+CHUNK_ROWS = 20_000
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -73,7 +73,7 @@ def pack_runs(df: DataFrame, text: str, window: int) -> DataFrame:
         seen: set[bytes] = set()
         names = ["anchor", "packed", "text_key", "first"]
         for batch in batches:
-            for lo, hi in slices(batch.column(0), 4 << 20):
+            for lo, hi in slices(batch.column(0), 1 << 20):
                 part = batch.column(0).slice(lo, hi - lo)
                 keys = [hashlib.md5(t or b"").digest() for t in part.cast(pa.binary()).to_pylist()]
                 fresh = [i for i, k in enumerate(keys) if not (k in seen or seen.add(k))]
