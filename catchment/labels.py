@@ -15,8 +15,8 @@ FIXED_LABELS = {
     "lit_fra_mt": "% Metamorphics",
     "lit_fra_nd": "% No Data",
     "lit_fra_pa": "% Acid Plutonic Rocks",
-    "lit_fra_pb": "% Basic Putonic Rocks",
-    "lit_fra_pi": "% ntermedite Plutonic Rocks",
+    "lit_fra_pb": "% Basic Plutonic Rocks",
+    "lit_fra_pi": "% Intermediate Plutonic Rocks",
     "lit_fra_py": "% Pyroclastics",
     "lit_fra_sc": "% Carbonate Sedimentary Rocks",
     "lit_fra_sm": "% Mixed Sedimentary Rocks",

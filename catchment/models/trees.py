@@ -32,8 +32,10 @@ def tree_nodes(spark: SparkSession, stage_path: str) -> DataFrame:
 
 
 def split_importance(nodes: DataFrame) -> DataFrame:
-    """Per feature slot: number of splits (weight), mean gain and mean cover per split."""
-    return run("SELECT feature AS slot, count(1) AS weight, avg(gain) AS gain, avg(cover) AS cover "
+    """Per feature slot: number of splits (weight), mean gain and mean cover per split.
+
+    A node's gain is per row, so it counts as often as the node has training rows."""
+    return run("SELECT feature AS slot, count(1) AS weight, avg(gain * cover) AS gain, avg(cover) AS cover "
                "FROM {t} WHERE left >= 0 GROUP BY feature", t=nodes)
 
 

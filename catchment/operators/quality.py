@@ -70,11 +70,3 @@ def missing_by_year(df: DataFrame, names: list[str], year: str = "year") -> Data
     pct = ", ".join(f"100.0D * avg(CAST({q(c)} IS NULL AS INT)) AS {q(c)}" for c in names)
     return run(f"SELECT {q(year)}, {_stack(names, q, 'variable', 'pct_missing')} "
                f"FROM (SELECT {q(year)}, {pct} FROM {{t}} GROUP BY {q(year)})", t=df)
-
-
-def missing_profile(df: DataFrame, names: list[str], above: float = 0.05) -> DataFrame:
-    """Missing count and share per column and whether the share is strictly above a limit."""
-    return run(f"SELECT column_name, CAST(missing_count AS BIGINT) AS missing_count, "
-               f"try_divide(CAST(missing_count AS DOUBLE), CAST(n_rows AS DOUBLE)) AS missing_share, "
-               f"try_divide(CAST(missing_count AS DOUBLE), CAST(n_rows AS DOUBLE)) > {lit(float(above))} "
-               f"AS above_limit FROM {{t}}", t=missing_counts(df, names))

@@ -83,8 +83,10 @@ def attributions(spark: SparkSession, source_dir: str, model_dir: str | None = N
 
 def explain_mean_flow_model(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per-basin, per-feature TreeSHAP attributions of the fitted mean-flow model; base value
-    plus a basin's attributions equals its prediction."""
-    return attributions(spark, source_dir, model_dir)
+    plus a basin's attributions equals its prediction.  ``mean_abs_shap`` and ``rank`` give the
+    feature's importance over all basins."""
+    attr = attributions(spark, source_dir, model_dir)
+    return run("SELECT a.*, r.mean_abs_shap, r.rank FROM {a} a JOIN {r} r ON a.feature = r.feature", a=attr, r=_ranked(attr))
 
 
 def _ranked(attr: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ model, out-of-fold report and the tuning search."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import math
 import random
 import time
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from catchment.functions.metrics import regression_metrics
@@ -134,7 +137,8 @@ def tune_mean_flow_model(spark: SparkSession, source_dir: str, n_trials: int = 3
                 scores.append(model.transform(held_wide).selectExpr(
                     "sqrt(avg((label - prediction) * (label - prediction))) AS rmse").first()["rmse"])
             value, state_txt = (sum(scores) / len(scores) if scores else None), "COMPLETE"
-        except Exception:
+        except (PySparkException, Py4JJavaError) as e:
+            logging.getLogger(__name__).warning("trial %d failed: %s", number, e)
             value, state_txt = None, "FAIL"
         end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         log.append((study, number, value, start, end, time.monotonic() - t0, state_txt,

@@ -36,8 +36,3 @@ def stage_table(spark: SparkSession, df: DataFrame, path: str, partition_by: lis
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line and no index column."""
     df.write.mode("errorifexists").option("header", True).csv(path)
-
-
-def export_json(df: DataFrame, path: str) -> None:
-    """JSON lines, one object per row."""
-    df.write.mode("errorifexists").json(path)
