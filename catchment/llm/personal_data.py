@@ -162,6 +162,7 @@ def train_tagger(windows: list[list[bytes]], tags: list[list[int]], steps: int =
     gold_moves = np.zeros((k, k))
     np.add.at(gold_moves, (gold[:, :-1][pairs], gold[:, 1:][pairs]), 1)
     places = [at[:, 1:-1], at[:, :-2], at[:, 2:]]
+    real = [at_p[inside] for at_p in places]  # without the padding
     params = [np.zeros((3, len(names) + 1, k)), np.zeros((k, k))]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for step in range(1, steps + 1):
@@ -170,9 +171,9 @@ def train_tagger(windows: list[list[bytes]], tags: list[list[int]], steps: int =
         seen, expected_moves = _marginals(e, moves, inside)
         error = target - seen * inside[..., None]
         grad = np.zeros_like(w)
-        for p, at_p in enumerate(places):
+        for p, at_p in enumerate(real):
             for s in range(slots):
-                np.add.at(grad[p], at_p[..., s], error)
+                np.add.at(grad[p], at_p[:, s], error[inside])
         grads = [grad / n - penalty * w, (gold_moves - expected_moves) / n - penalty * moves]
         grads[0][:, -1] = 0
         for i, g in enumerate(grads):
