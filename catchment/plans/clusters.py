@@ -22,13 +22,13 @@ def cluster_basins(spark: SparkSession, source_dir: str, k: int = 8, seed: int =
     """K-means labels (``kmeans_cluster`` 0..k-1) of every basin from its numeric attributes, each
     imputed with its median and scaled to unit variance; written as a basin-to-cluster table.
 
-    Flow signatures are left out, since basins without a flow record have none.  Fewer than ``k``
-    distinct basins use fewer labels.
+    Flow signatures are left out, since basins without a flow record have none.  There can't be
+    more labels than basins, so a table of fewer than ``k`` basins gets one label for each.
     """
     clean = joined_themes(spark, source_dir)
     numeric = [f.name for f in clean.schema.fields
                if isinstance(f.dataType, T.NumericType) and f.name not in FLOW_SIGNATURES]
-    counts = clean.selectExpr(*[f"count({c}) AS {c}" for c in numeric]).first()
+    counts = clean.selectExpr("count(1) AS n", *[f"count({c}) AS {c}" for c in numeric]).first()
     usable = [c for c in numeric if counts[c]]
     rows = clean.select("basin_id", *[clean[c].cast("double").alias(c) for c in usable])
     imputed = [f"{c}_i" for c in usable]
@@ -36,7 +36,7 @@ def cluster_basins(spark: SparkSession, source_dir: str, k: int = 8, seed: int =
         Imputer(inputCols=usable, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="kmeans_cluster"),
+        KMeans(k=max(2, min(k, counts["n"])), seed=seed, featuresCol="features", predictionCol="kmeans_cluster"),
     ])
     labels = pipeline.fit(rows).transform(rows).selectExpr("basin_id", "CAST(kmeans_cluster AS INT) AS kmeans_cluster")
     out = out_dir or run_folder(spark, "cluster_basins")
