@@ -24,6 +24,7 @@ WINDOW = 35
 ANCHOR = 4
 CHUNK_ROWS = 20_000
 FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -37,10 +38,11 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def packed_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that share an anchor: text, first window, anchor, codes end to end, code counts.
+    """Runs of windows that share an anchor: text, first window, anchor, packed codes end to end, code counts.
 
-    A code stands for two neighbouring words, so a window has ``window - 1`` codes and a word inside
-    it is compared twice."""
+    A code stands for two neighbouring words, so a word inside a window is compared twice.  The codes
+    that all windows of a run hold travel as one sum of 64 bits; those that only some of them hold follow
+    it one by one, first the ones that leave, then the ones that enter."""
     w = Words.of(texts)
     none = np.zeros(0, np.int64)
     if len(w.starts) < window:
@@ -51,12 +53,37 @@ def packed_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray
     if not len(at):
         return none, none, none, np.zeros(0, np.uint32), none
     new = np.append(True, (np.diff(at) > 1) | (anchors[at[1:]] != anchors[at[:-1]]) | (w.doc[at[1:]] != w.doc[at[:-1]]))
+    since = np.arange(len(at)) - np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
+    new = since % (window - 1) == 0  # a longer run would have no code that all its windows hold
     first = at[new]
     counts = np.diff(np.append(np.flatnonzero(new), len(at)))
-    sizes = counts + window - 2
-    take = np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
-    take += np.arange(len(take))
-    return w.doc[first], first - w.first[w.doc[first]], anchors[first].view(np.int64), codes[take], sizes
+
+    sums = np.append(np.uint64(0), np.cumsum(code_values(codes) * powers(FACTOR, len(codes))))
+    shared = (sums[first + window - 1] - sums[first + counts - 1]) * powers(INVERSE, len(codes))[first]
+    sizes = 2 * counts
+    row, inside = positions(sizes)
+    take = first[row] + inside - 2 + np.where(inside - 2 >= counts[row] - 1, window - counts[row], 0)
+    packed = codes[np.maximum(take, 0)]
+    packed[inside < 2] = shared.view(np.uint32)
+    return w.doc[first], first - w.first[w.doc[first]], anchors[first].view(np.int64), packed, sizes
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2**64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def code_values(codes: np.ndarray) -> np.ndarray:
+    """The 64-bit value that a code adds to the sum of its window."""
+    return mix(codes.astype(np.uint64) + np.uint64(1))
+
+
+def positions(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place in the row of each element of rows laid end to end."""
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    return row, np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
 
 
 def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -88,19 +115,17 @@ def pack_runs(df: DataFrame, text: str, window: int) -> DataFrame:
 
 def repeated_runs(anchors: np.ndarray, codes: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Runs of windows that have an equal elsewhere in the rows: row, first window in the row, count."""
-    ends = np.cumsum(sizes)
-    powers = np.full(len(codes) + 1, FACTOR, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    inverse = np.full(len(codes) + 1, pow(FACTOR, -1, 1 << 64), np.uint64)
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
-    sums = np.append(np.uint64(0), np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * powers[:-1]))
-    counts = sizes - (window - 2)
-    row = np.repeat(np.arange(len(sizes)), counts)
-    inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (ends - sizes)[row] + inside
-    values = mix((sums[at + window - 1] - sums[at]) * inverse[at]) ^ anchors.view(np.uint64)[row]
+    counts = sizes // 2
+    starts = np.cumsum(sizes) - sizes
+    shared = codes.view(np.uint64)[starts // 2]
+    row, place = positions(sizes)
+    power = place - 2 + np.where(place - 2 >= counts[row] - 1, window - counts[row], 0)
+    terms = code_values(codes) * powers(FACTOR, 2 * window)[np.maximum(power, 0)]
+    sums = np.append(np.uint64(0), np.cumsum(terms))
+    row, inside = positions(counts)
+    at = starts[row] + 2 + inside  # the codes of a window, but for the shared ones, lie side by side
+    values = (sums[at + counts[row] - 1] - sums[at] + shared[row]) * powers(INVERSE, window)[inside]
+    values = mix(values) ^ anchors.view(np.uint64)[row]
     order = np.argsort(values)
     same = values[order][1:] == values[order][:-1]
     hit = np.zeros(len(values), bool)
