@@ -45,21 +45,3 @@ def probit_layers(p: str, out: str) -> list[list[str]]:
          f"ELSE sign({qc}) * CASE WHEN {rt} <= 5.0D THEN {_poly(C, rm)} / {_poly(D, rm)} "
          f"ELSE {_poly(E, rf)} / {_poly(F, rf)} END END AS `{out}`"],
     ]
-
-
-def probit_sql(p: str) -> str:
-    """SQL for the standard normal quantile of the column or expression ``p`` (0 < p < 1).
-
-    ``p`` is repeated inside the expression; for many columns at once prefer
-    :func:`probit_layers`.
-    """
-    qq = f"({p} - 0.5D)"
-    r_central = f"(0.180625D - {qq} * {qq})"
-    central = f"{qq} * {_poly(A, r_central)} / {_poly(B, r_central)}"
-    r_tail = f"sqrt(-ln(least({p}, 1.0D - {p})))"
-    r_mid = f"({r_tail} - 1.6D)"
-    r_far = f"({r_tail} - 5.0D)"
-    tail = (f"CASE WHEN {r_tail} <= 5.0D THEN {_poly(C, r_mid)} / {_poly(D, r_mid)} "
-            f"ELSE {_poly(E, r_far)} / {_poly(F, r_far)} END")
-    return (f"CASE WHEN {p} IS NULL THEN NULL WHEN abs({qq}) <= 0.425D THEN {central} "
-            f"WHEN {qq} < 0 THEN -({tail}) ELSE {tail} END")

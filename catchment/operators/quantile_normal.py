@@ -18,7 +18,7 @@ from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
-from catchment.operators.quantiles import exact_quantiles
+from catchment.operators.quantiles import exact_landmarks
 from catchment.sql import q, run
 
 BOUNDS = 1e-7
@@ -28,30 +28,15 @@ CLIP = NormalDist().inv_cdf(BOUNDS - sys.float_info.epsilon)
 def fit_landmarks(df: DataFrame, columns: list[str], n_quantiles: int = 1000) -> dict[str, list[float]]:
     """Landmarks per column, ignoring NULLs; a column with no values gets none.
 
-    With ``n <= n_quantiles`` values the landmarks are the sorted values
-    themselves (positions ``j`` of ``j / (n - 1) * (n - 1)``), gathered by one
-    aggregate whose output is bounded by ``n_quantiles`` per column.  Larger
-    columns go through the distributed exact quantiles.
+    With ``n <= n_quantiles`` values the landmarks are the sorted values themselves.
     """
     long = run("SELECT " + "stack(" + str(len(columns)) + ", "
                + ", ".join(f"'{c}', CAST({q(c)} AS DOUBLE)" for c in columns)
-               + ") AS (column_name, value) FROM {t}", t=df).filter("value IS NOT NULL")
-    small = run(f"SELECT column_name, count(1) AS n, CASE WHEN count(1) <= {int(n_quantiles)} "
-                f"THEN array_sort(collect_list(value)) END AS sorted_values FROM {{t}} GROUP BY column_name",
-                t=long).collect()
+               + ") AS (column_name, value) FROM {t}", t=df)
     landmarks: dict[str, list[float]] = {c: [] for c in columns}
-    big = []
-    for r in small:
-        if r["sorted_values"] is not None:
-            landmarks[r["column_name"]] = list(r["sorted_values"])
-        else:
-            big.append(r["column_name"])
-    if big:
-        levels = [i / (n_quantiles - 1) for i in range(n_quantiles)]
-        part = long.filter(long["column_name"].isin(big))
-        rows = exact_quantiles(part, ["column_name"], "value", levels).collect()
-        for r in sorted(rows, key=lambda r: r["p"]):
-            landmarks[r["column_name"]].append(r["quantile"])
+    rows = exact_landmarks(long, ["column_name"], "value", n_quantiles).collect()
+    for r in sorted(rows, key=lambda r: r["p"]):
+        landmarks[r["column_name"]].append(r["quantile"])
     return landmarks
 
 

@@ -14,58 +14,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Groups up to this size are sorted inside one aggregation buffer (at most this many doubles).
-SMALL_GROUP = 200_000
+from catchment.session import run_folder
+from catchment.sources.sinks import stage_table
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
                     buckets: int = 256, accuracy: int = 100000) -> DataFrame:
     """Long table ``(*group_cols, n, p, quantile)``; NULL values are ignored.
 
-    Groups whose values are all NULL do not appear.  When every group holds at
-    most ``SMALL_GROUP`` values (checked with one aggregate), each group's
-    values are sorted in one bounded buffer; otherwise the bucketed ranking
-    below is used, whose final step handles about ``n / buckets`` distinct
-    values per requested rank.
+    Groups whose values are all NULL do not appear.
     """
-    gsql = ", ".join(f"`{c}`" for c in group_cols)
-    sized = df.groupBy(*group_cols).agg(F.count(value_col).alias("_n")) if group_cols else df.agg(
-        F.count(value_col).alias("_n"))
-    largest = sized.agg(F.max("_n")).first()[0] or 0
-    if largest <= SMALL_GROUP:
-        return _sorted_quantiles(df, group_cols, value_col, probs, gsql)
-    return _bucketed_quantiles(df, group_cols, value_col, probs, buckets, accuracy)
-
-
-def _sorted_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                      gsql: str) -> DataFrame:
-    from catchment.sql import run
-
-    probs_sql = "array(" + ", ".join(repr(float(p)) + "D" for p in probs) + ")"
-    head = f"{gsql}, " if gsql else ""
-    group_by = f"GROUP BY {gsql}" if gsql else ""
-    return run(f"""
-      SELECT {head}n, p, v0 + (pos - floor(pos)) * (v1 - v0) AS quantile FROM (
-        SELECT {head}n, p, pos, element_at(s, CAST(floor(pos) AS INT) + 1) AS v0,
-               element_at(s, CAST(ceil(pos) AS INT) + 1) AS v1 FROM (
-          SELECT {head}n, s, p, p * (n - 1) AS pos FROM (
-            SELECT {head}count(1) AS n, array_sort(collect_list(CAST(`{value_col}` AS DOUBLE))) AS s
-            FROM {{t}} WHERE `{value_col}` IS NOT NULL {group_by})
-          LATERAL VIEW explode({probs_sql}) e AS p
-          WHERE n > 0))""", t=df)
-
-
-def _bucketed_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                        buckets: int, accuracy: int) -> DataFrame:
+    wanted = ", ".join(f"struct({float(p)!r}D AS p, {float(p)!r}D * (n - 1) AS pos)" for p in probs)
+    return _ranked_values(df, group_cols, value_col, f"array({wanted})", buckets, accuracy)
+
+
+def exact_landmarks(df: DataFrame, group_cols: list[str], value_col: str, most: int,
+                    buckets: int = 256, accuracy: int = 100000) -> DataFrame:
+    """``m = min(most, n)`` evenly spaced quantiles of each group, in the form of ``exact_quantiles``.
+
+    A group of up to ``most`` values gets exactly its sorted values."""
+    last = f"(least({int(most)}, n) - 1)"
+    wanted = (f"transform(sequence(0, {last}), j -> struct(j / greatest({last}, 1) AS p, "
+              f"j * (n - 1) / greatest({last}, 1) AS pos))")
+    return _ranked_values(df, group_cols, value_col, wanted, buckets, accuracy)
+
+
+def _ranked_values(df: DataFrame, group_cols: list[str], value_col: str, wanted: str,
+                   buckets: int, accuracy: int) -> DataFrame:
+    """Interpolated values at the positions that the SQL array ``wanted`` derives from ``n``."""
     gkey = F.to_json(F.struct(*[F.col(c) for c in group_cols])) if group_cols else F.lit("")
     vals = df.select(gkey.alias("_g"), *[F.col(c) for c in group_cols], F.col(value_col).cast("double").alias("_v"))
     vals = vals.filter(F.col("_v").isNotNull())
     levels = [i / buckets for i in range(1, buckets)]
-    stats = vals.groupBy("_g", *group_cols).agg(
+    # One row per group, written once: Spark broadcasts it if its files are small enough, so that the
+    # values of a large group stay where they are.
+    stats = stage_table(df.sparkSession, vals.groupBy("_g", *group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", levels, accuracy).alias("_cuts"),
-    )
+    ), run_folder(df.sparkSession, "quantile-cuts"))
     counted = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
     counted = counted.join(stats.select("_g", "_cuts"), "_g").select(
         "_g", "_v", "_c", F.size(F.filter("_cuts", lambda cut: cut < F.col("_v"))).alias("_b"))
@@ -74,9 +60,7 @@ def _bucketed_quantiles(df: DataFrame, group_cols: list[str], value_col: str, pr
     before = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_off", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
 
-    wanted = [F.struct(F.lit(float(p)).alias("p"), (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"))
-              for p in probs]
-    req = stats.select("_g", *group_cols, "n", F.explode(F.array(*wanted)).alias("_q")).select(
+    req = stats.select("_g", *group_cols, "n", F.explode(F.expr(wanted)).alias("_q")).select(
         "_g", *group_cols, "n", F.col("_q.p").alias("p"), F.col("_q.pos").alias("pos"))
     req = req.withColumn("_r0", F.floor("pos").cast("long")).withColumn("_r1", F.ceil("pos").cast("long"))
     ranks = req.select("_g", F.explode(F.array_distinct(F.array("_r0", "_r1"))).alias("_r")).distinct()
