@@ -25,8 +25,8 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{16,}")
 ASSIGN_HINTS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 
-# A value behind a word that announces a credential.
-CONTEXT = re.compile(rb"""(?i:\b(?:password|passwd|passphrase|passcode|pwd|secret|credentials?|login))["']?\x20*[:=]\x20*["']?([\x21\x23-\x26\x28-\x7e]{6,64})(?![\x21\x23-\x26\x28-\x7e])""")
+# A value behind a word that announces a credential, also as the end of a name such as DB_PASSWORD.
+CONTEXT = re.compile(rb"""(?i:password|passwd|passphrase|passcode|pwd|secret|credentials?|login)["']?\x20*[:=]\x20*["']?([\x21\x23-\x26\x28-\x7e]{6,})""")
 CONTEXT_HINTS = (b"pass", b"pwd", b"secret", b"credential", b"login")
 
 # Words that people use in passwords and in sample settings, the most common first.
