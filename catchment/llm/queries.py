@@ -42,9 +42,12 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What is left of every document without the passages that occur more than once."""
+    """What is left of every document without the passages that occur more than once.
+
+    The digest is that of the kept words, joined by single spaces."""
     kept = repeated_passages.remove_repeated_passages(documents(spark, source_dir))
-    return run("SELECT doc_id, n_words, n_removed, sha2(text, 256) AS kept_sha256 FROM {t}", t=kept)
+    return run(r"""SELECT doc_id, n_words, n_removed,
+                          sha2(trim(regexp_replace(text, r'[\x09-\x0D\x20]+', ' ')), 256) AS kept_sha256 FROM {t}""", t=kept)
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -167,11 +167,23 @@ def repeated_windows(runs: DataFrame, window: int) -> DataFrame:
     return by_anchor.mapInArrow(count, "text_key binary, first int, count int")
 
 
+def without_words(data: bytes, gone: np.ndarray) -> bytes:
+    """``data`` without the runs of words marked in ``gone``; the white space around each run stays."""
+    w = Words.of(pa.array([data.decode()]))
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+    kept, at = [], 0
+    for first, after in edges.reshape(-1, 2):
+        kept.append(data[at:w.starts[first]])
+        at = w.ends[after - 1]
+    return b"".join([*kept, data[at:]])
+
+
 def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
-    """Replace the text by its kept words, joined by single spaces, and add ``n_words`` and ``n_removed``.
+    """Cut repeated passages out of the text and add ``n_words`` and ``n_removed``.
 
     A word goes when it lies in a run of ``window`` words that also starts anywhere else, in the same
-    text or another; all copies go.  Runs are judged on the input.  NULL becomes an empty text with no
+    text or another; all copies go.  Runs are judged on the input.  The rest of the text keeps its white
+    space, as line breaks tell later steps what belongs together.  NULL becomes an empty text with no
     words; repeated rows are copies of each other.  Input columns with the names above are replaced.
     """
     runs = pack_runs(df, text, window)
@@ -193,19 +205,20 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", window: int = WI
             column = {n: batch.column(i) for i, n in enumerate(batch.schema.names)}
             texts, words, removed = [], [], []
             for value, whole_text, found_runs in zip(column[text], column["_whole"], column["_runs"]):
-                parts = (value.as_py() or "").encode().split()
-                n = len(parts)
+                data = (value.as_py() or "").encode()
+                n = len(data.split())
+                gone = np.zeros(n, bool)
                 if whole_text.as_py() and n >= window:
-                    parts = []
+                    gone[:] = True
                 elif found_runs.is_valid:
-                    gone = np.zeros(n + 1, np.int64)
+                    steps = np.zeros(n + 1, np.int64)
                     for r in found_runs.as_py():
-                        gone[r["first"]] += 1
-                        gone[r["first"] + r["count"] + window - 1] -= 1
-                    parts = [parts[i] for i in np.flatnonzero(np.cumsum(gone)[:-1] == 0)]
-                texts.append(b" ".join(parts).decode())
+                        steps[r["first"]] += 1
+                        steps[r["first"] + r["count"] + window - 1] -= 1
+                    gone = np.cumsum(steps)[:-1] > 0
+                texts.append((without_words(data, gone) if gone.any() else data).decode())
                 words.append(n)
-                removed.append(n - len(parts))
+                removed.append(int(gone.sum()))
             yield pa.RecordBatch.from_arrays([*[column[c] for c in keep], pa.array(texts, pa.string()),
                                               pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
                                              names=schema.names)

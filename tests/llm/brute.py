@@ -22,13 +22,17 @@ def quality_statistics(text: str | None) -> tuple[int, ...]:
             sum(n - 1 for n in lines.values()), len(covered))
 
 
-def without_repeats(texts: list[str | None], window: int) -> list[tuple[int, int, str]]:
+def without_repeats(texts: list[str | None], window: int) -> list[tuple[int, int, str, str]]:
+    """Words, removed words, the text without the removed passages, and the kept words joined by spaces."""
     words = [re.findall(WORD, t or "") for t in texts]
     seen = Counter(tuple(w[i:i + window]) for w in words for i in range(len(w) - window + 1))
     out = []
-    for w in words:
+    for t, w in zip(texts, words):
         gone = {i + j for i in range(len(w) - window + 1) if seen[tuple(w[i:i + window])] > 1 for j in range(window)}
-        out.append((len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
+        pieces = re.split(f"({WORD})", t or "")  # white space at even places, words at odd ones
+        left = "".join(x for i, x in enumerate(pieces)
+                       if not (i // 2 in gone if i % 2 else i // 2 - 1 in gone and i // 2 in gone))
+        out.append((len(w), len(gone), left, " ".join(x for i, x in enumerate(w) if i not in gone)))
     return out
 
 
