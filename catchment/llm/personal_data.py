@@ -34,6 +34,7 @@ DIGIT = re.compile(rb"[0-9]")
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _MARKED = re.compile(r"(\w+)\[([^\]]*)\]|[^\s]+")  # kind[data] or a word, in labelled examples
 MARGIN = 3  # words beside one with a digit or an at sign
+BLOCK = 64  # words of a long window that are tagged in step with other windows or blocks
 
 
 def passes_luhn(digits: bytes) -> bool:
@@ -118,6 +119,45 @@ class Tagger:
         return out, lengths
 
     def tag(self, windows: list[list[bytes]]) -> list[np.ndarray]:
+        """The best tag sequence of each window; a long one does not widen the others."""
+        short = iter(self.tag_together([w for w in windows if len(w) <= BLOCK]))
+        return [next(short) if len(w) <= BLOCK else self.tag_long(w) for w in windows]
+
+    def tag_long(self, window: list[bytes]) -> np.ndarray:
+        """The best tag sequence of one window of any length.
+
+        Its blocks are decoded at once, for each tag that may stand before them.  The best tags at the
+        block ends then follow from block to block, so the result is that of the whole window."""
+        n, k = len(window), len(TAGS)
+        count = -(-n // BLOCK)
+        e = np.zeros((count * BLOCK, k))
+        for lo in range(0, n, 1 << 16):  # with a neighbour on each side
+            hi, before = min(n, lo + (1 << 16)), min(lo, 1)
+            e[lo:hi] = self.emissions([window[lo - before:hi + 1]])[0][0, before:before + hi - lo]
+        e = e.reshape(count, BLOCK, k)
+        lengths = np.minimum(BLOCK, n - np.arange(count) * BLOCK)
+        best, back = self.moves + e[:, 0, None], []  # block x tag before it x last tag
+        best[0] = e[0, 0]
+        for t in range(1, BLOCK):
+            options = best[..., None] + self.moves
+            inside = (t < lengths)[:, None, None]
+            back.append(np.where(inside, options.argmax(2), np.arange(k)).astype(np.int8))
+            best = np.where(inside, options.max(2) + e[:, t, None], best)
+        total, came = np.zeros(k), []
+        for block in best:
+            options = total[:, None] + block
+            came.append(options.argmax(0))
+            total = options.max(0)
+        ends = [int(total.argmax())]
+        for step in reversed(came):
+            ends.append(int(step[ends[-1]]))
+        ends = np.array(ends[::-1])  # the tag before each block, and the last one
+        tags = [ends[1:]]
+        for step in reversed(back):
+            tags.append(step[np.arange(count), ends[:-1], tags[-1]])
+        return np.stack(tags[::-1], 1).ravel()[:n]
+
+    def tag_together(self, windows: list[list[bytes]]) -> list[np.ndarray]:
         """The best tag sequence of each window (Viterbi over all windows at once)."""
         if not windows:
             return []
@@ -220,8 +260,7 @@ def hinted_windows(data: bytes) -> list[list[tuple[int, int]]]:
             near[min(len(words), i + MARGIN + 1)] -= 1
     inside = np.flatnonzero(np.cumsum(near)[:-1] > 0)
     runs = np.split(inside, np.flatnonzero(np.diff(inside) > 1) + 1) if len(inside) else []
-    # Long runs of numbers are cut, so that one text cannot widen the whole batch.
-    return [[words[i] for i in r[lo:lo + 64]] for r in runs for lo in range(0, len(r), 64)]
+    return [[words[i] for i in r] for r in runs]
 
 
 def labelled_windows(df: DataFrame, text: str = "text", most: int = 4000) -> DataFrame:
@@ -230,7 +269,8 @@ def labelled_windows(df: DataFrame, text: str = "text", most: int = 4000) -> Dat
         for batch in batches:
             words, tags = [], []
             for data in batch.column(0).cast(pa.large_binary()).to_pylist():
-                windows = hinted_windows(data or b"")
+                # Training pads all windows to the longest, so long ones are cut.
+                windows = [w[lo:lo + BLOCK] for w in hinted_windows(data or b"") for lo in range(0, len(w), BLOCK)]
                 spans = base_spans(data) if windows else []
                 for window in windows:
                     words.append([data[a:b][:64] for a, b in window])
