@@ -89,7 +89,7 @@ def kfold_mean_flow_report(spark: SparkSession, source_dir: str, k: int = 5, out
 
 
 # Search ranges: trees, depth, shrinkage (log), row and column sampling.
-SEARCH_SPACE = {"maxIter": (10, 40), "maxDepth": (2, 6), "stepSize": (0.01, 0.3),
+SEARCH_SPACE = {"maxIter": (100, 1000), "maxDepth": (3, 12), "stepSize": (0.001, 0.3),
                 "subsamplingRate": (0.5, 1.0), "colsample": (0.5, 1.0)}
 
 
@@ -104,7 +104,7 @@ def sample_params(rng: random.Random) -> dict:
     }
 
 
-def tune_mean_flow_model(spark: SparkSession, source_dir: str, n_trials: int = 3, k: int = 5, seed: int = 42,
+def tune_mean_flow_model(spark: SparkSession, source_dir: str, n_trials: int = 50, k: int = 5, seed: int = 42,
                          study: str = "mean_flow_gbt") -> DataFrame:
     """Seeded random search over boosted-tree settings, scored by k-fold CV RMSE on the
     training basins; one logged row per trial.

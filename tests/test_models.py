@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.ml.linalg import Vectors
 
 from catchment.models import forecaster as fc
-from catchment.plans import mean_flow
+from catchment.plans import forecast, mean_flow
 from catchment.session import run_folder
 
 
@@ -56,3 +56,36 @@ def test_kfold_report_covers_every_basin_once_and_averages_the_folds(spark, smal
         if len(values):
             assert abs(report.loc[0, col] - values.mean()) < 1e-12
     assert (per_fold["rmse"] >= per_fold["mae"] - 1e-12).all()
+
+
+def test_mean_flow_search_runs_fifty_trials_over_the_whole_ranges(spark, small, monkeypatch):
+    class Constant:
+        """Stands in for the learner, whose fits take long: predicts 0."""
+
+        def fit(self, rows):
+            return self
+
+        def transform(self, rows):
+            return rows.selectExpr("*", "0D AS prediction")
+
+    monkeypatch.setattr(mean_flow.mf, "learner", lambda slots, params: Constant())
+    log = mean_flow.tune_mean_flow_model(spark, small).toPandas()
+    assert len(log) == 50 and set(log["state"]) == {"COMPLETE"}
+    assert log["params_n_estimators"].between(100, 1000).all() and log["params_n_estimators"].max() > 800
+    assert set(log["params_max_depth"]) == set(range(3, 13))
+    assert log["params_learning_rate"].between(0.001, 0.3).all() and log["params_learning_rate"].min() < 0.005
+
+
+def test_forecaster_search_runs_twenty_trials_of_full_length(spark, monkeypatch):
+    tried = []
+
+    def fit(train, val, params):  # stands in for the fits, which take long
+        tried.append(fc.learner(params).getMaxIter())
+        return None, [(1, 0.5, 1.0 / len(tried))], 1, 1
+
+    monkeypatch.setattr(forecast, "prepared", lambda spark, source_dir: (None, None, None))
+    monkeypatch.setattr(forecast, "_splits", lambda samples: (None, None, None))
+    monkeypatch.setattr(forecast, "fit_with_early_stop", fit)
+    log = forecast.tune_forecaster(spark, "").toPandas()
+    assert tried == [fc.DEFAULT_PARAMS["maxIter"]] * 20
+    assert log.loc[log["is_best"], "trial"].tolist() == [19]
