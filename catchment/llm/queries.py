@@ -1,4 +1,4 @@
-"""The corpus operators applied to a ``documents`` table, with their production settings.
+"""The corpus operators applied to a ``documents`` or ``embeddings`` table, with their production settings.
 
 Each function takes a session and the folder that holds the tables, and returns one row per document
 (per piece for packing).  Tokenizer files are found in the folder that TOKENIZER_DIR names.
@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchment.llm import bpe, near_duplicates, packing, personal_data, quality_rules, repeated_passages, search
-from catchment.llm import secret_scan, shards, token_counts
+from catchment.llm import best_fit_packing, bpe, near_duplicates, packing, personal_data, phrase_mining, quality_rules
+from catchment.llm import repeated_passages, search, secret_scan, shards, token_counts, whitening
 from catchment.sql import run
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -92,3 +92,20 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every twentieth document, as a query with its whole text, the ten best documents of all."""
     docs = documents(spark, source_dir)
     return search.search(docs, docs.where("doc_id % 20 = 0"))
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return phrase_mining.mine_phrases(spark.read.parquet(f"{source_dir}/documents.parquet").select("text", "lang"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding along the four directions in which embeddings vary most, scaled to unit variance."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return whitening.whiten(vectors)
+
+
+def document_best_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents packed whole, where they fit, into as few windows of 2048 tokens as possible; one row per piece."""
+    packed = best_fit_packing.pack_whole(documents(spark, source_dir), tokenizer(BYTE_BPE))
+    return run("SELECT doc_id, piece, start, length, crc32(token_ids) AS ids_crc32, sequence_id, offset FROM {t}", t=packed)

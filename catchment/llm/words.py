@@ -72,8 +72,8 @@ class Words:
     ends: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, lower: bool = False) -> "Words":
-        """Split texts (NULL: none); ``lower`` first folds the letters A to Z."""
+    def of(cls, texts: pa.Array, lower: bool = False, space: np.ndarray = SPACE) -> "Words":
+        """Split texts (NULL: none) at the bytes marked in ``space``; ``lower`` first folds the letters A to Z."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if texts.offset:
             texts = pa.concat_arrays([texts])
@@ -83,7 +83,7 @@ class Words:
         offsets = offsets - offsets[0]
         if lower:
             data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-        solid = ~SPACE[data]
+        solid = ~space[data]
         begin, end = solid.copy(), solid.copy()
         begin[1:] &= ~solid[:-1]
         end[:-1] &= ~solid[1:]
