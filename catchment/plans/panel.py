@@ -17,6 +17,8 @@ from catchment.sources.tables import read_table
 from catchment.sql import cols, run
 
 MAX_MISSING_SHARE = 0.0001
+PANEL_SCHEMA = ("basin_id string, date date, year int, "
+                + ", ".join(f"{c} {'int' if c in ('dam_num', 'res_num') else 'double'}" for c in PANEL_COLUMNS[3:]))
 
 
 def panel_static(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,22 +42,39 @@ def aligned_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     qualified = materialize(qualified_from_flow(flow).select("basin_id"))
     raw = run("SELECT * FROM {raw} WHERE basin_id IN (SELECT basin_id FROM {q})",
               raw=keyed_deliveries(load_daily(spark, source_dir)), q=qualified)
-    weekly = weekly_from_daily(clean_daily(raw), daily_bounds(raw))
+    return align(flow, weekly_from_daily(clean_daily(raw), daily_bounds(raw)))
+
+
+def align(flow: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Flow weeks beside the same weeks' weather, with the year."""
     return run("SELECT f.basin_id, f.date, f.streamflow, w.* EXCEPT (basin_id, date), "
                "CAST(year(f.date) AS INT) AS year "
                "FROM {f} f JOIN {w} w ON f.basin_id = w.basin_id AND f.date = w.date", f=flow, w=weekly)
 
 
 def panel_before_complete_cases(spark: SparkSession, source_dir: str) -> DataFrame:
-    kept = drop_incomplete_years(aligned_weeks(spark, source_dir), QUALITY_VARS, max_missing=MAX_MISSING_SHARE)
-    static = panel_static(spark, source_dir)
+    return with_static(aligned_weeks(spark, source_dir), panel_static(spark, source_dir))
+
+
+def with_static(aligned: DataFrame, static: DataFrame) -> DataFrame:
+    """Aligned weeks of complete basin-years with the basins' attributes."""
+    kept = drop_incomplete_years(aligned, QUALITY_VARS, max_missing=MAX_MISSING_SHARE)
     head = [c for c in PANEL_COLUMNS if c not in PANEL_STATIC]
     return run(f"SELECT {cols(head, 'k')}, {cols(PANEL_STATIC, 's')} FROM {{k}} k "
                f"LEFT JOIN {{s}} s ON k.basin_id = s.basin_id", k=kept, s=static)
 
 
-def weekly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The quality-filtered weekly panel, one complete row per basin and week (lazy plan)."""
+def complete_panel(flow: DataFrame, weekly: DataFrame, static: DataFrame) -> DataFrame:
+    """The panel from flow weeks of qualified basins, weekly weather and attributes."""
+    return with_static(align(flow, weekly), static).dropna(how="any")
+
+
+def weekly_panel(spark: SparkSession, source_dir: str, stored: str | None = None) -> DataFrame:
+    """The quality-filtered weekly panel, one complete row per basin and week (lazy plan).
+
+    ``stored`` names a panel folder that :func:`build_weekly_panel` wrote; it is read instead of building anew."""
+    if stored is not None:
+        return prepare(spark).read.schema(PANEL_SCHEMA).parquet(stored).select(*PANEL_COLUMNS)
     return panel_before_complete_cases(spark, source_dir).dropna(how="any")
 
 

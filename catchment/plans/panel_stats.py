@@ -22,16 +22,16 @@ def _scaled_predictors(panel: DataFrame) -> dict:
     return {c: zscore(F.col(c), *moments[c]) for c in PREDICTORS}
 
 
-def standardize_predictors(spark: SparkSession, source_dir: str) -> DataFrame:
+def standardize_predictors(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """Global z-scores (population std) of every numeric panel predictor; constant columns give 0."""
-    panel = materialize(weekly_panel(spark, source_dir))
+    panel = materialize(weekly_panel(spark, source_dir, stored_panel))
     scaled = _scaled_predictors(panel)
     return panel.select("basin_id", "date", *[scaled[c].alias(c) for c in PREDICTORS])
 
 
-def seasonal_encoding_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def seasonal_encoding_job(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """Day of year and its sine and cosine for every panel week."""
-    panel = weekly_panel(spark, source_dir)
+    panel = weekly_panel(spark, source_dir, stored_panel)
     s, c = seasonal_encoding("date")
     return panel.select("basin_id", "date", day_of_year("date").alias("doy"), s.alias("doy_sin"), c.alias("doy_cos"))
 
@@ -46,17 +46,17 @@ def scaled_panel(panel: DataFrame) -> DataFrame:
         *[scaled[x].alias(x) for x in PREDICTORS])
 
 
-def scale_weekly_panel(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def scale_weekly_panel(spark: SparkSession, source_dir: str, out_dir: str | None = None, stored_panel: str | None = None) -> DataFrame:
     """Panel with per-basin standardized flow, global predictor z-scores and seasonal encodings,
     written partitioned by year."""
     out = out_dir or run_folder(spark, "scale_weekly_panel")
-    return stage_table(spark, scaled_panel(materialize(weekly_panel(spark, source_dir))), f"{out}/scaled_panel",
+    return stage_table(spark, scaled_panel(materialize(weekly_panel(spark, source_dir, stored_panel))), f"{out}/scaled_panel",
                        partition_by=["year"], sort_within=["basin_id", "date"])
 
 
-def standardize_flow_per_basin(spark: SparkSession, source_dir: str) -> DataFrame:
+def standardize_flow_per_basin(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """Weekly flow standardized by its basin's mean and sample standard deviation."""
-    panel = weekly_panel(spark, source_dir)
+    panel = weekly_panel(spark, source_dir, stored_panel)
     return panel.select("basin_id", "date", "streamflow", per_entity_zscore("streamflow").alias("z"))
 
 
@@ -66,9 +66,9 @@ def flow_moments(panel: DataFrame) -> DataFrame:
         F.stddev_samp("streamflow").alias("std_flow"))
 
 
-def basin_flow_moments(spark: SparkSession, source_dir: str) -> DataFrame:
+def basin_flow_moments(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """Mean and sample standard deviation of weekly flow per panel basin."""
-    return flow_moments(weekly_panel(spark, source_dir))
+    return flow_moments(weekly_panel(spark, source_dir, stored_panel))
 
 
 def destandardize(z_rows: DataFrame, moments: DataFrame, global_mean: float, global_std: float) -> DataFrame:
@@ -84,10 +84,10 @@ def panel_basins(panel: DataFrame) -> DataFrame:
     return panel.select("basin_id").distinct()
 
 
-def static_skew_screen(spark: SparkSession, source_dir: str, threshold: float = 1.0) -> DataFrame:
+def static_skew_screen(spark: SparkSession, source_dir: str, threshold: float = 1.0, stored_panel: str | None = None) -> DataFrame:
     """Bias-adjusted skewness of the 17 static attributes across panel basins, flagged above
     ``threshold`` in absolute value."""
-    panel = weekly_panel(spark, source_dir)
+    panel = weekly_panel(spark, source_dir, stored_panel)
     per_basin = panel.groupBy("basin_id").agg(*[F.max(c).alias(c) for c in PANEL_STATIC])
     aggs = []
     for c in PANEL_STATIC:
@@ -107,13 +107,13 @@ def static_skew_screen(spark: SparkSession, source_dir: str, threshold: float =
                          rank.cast("int").alias("rank"))
 
 
-def panel_census(spark: SparkSession, source_dir: str) -> DataFrame:
+def panel_census(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """Rows, distinct basins and distinct years per panel year, plus a whole-panel row (year NULL).
 
     The whole-panel row exists also for an empty panel (with zero counts): a
     zero row is added to the rollup's handful of result rows and summed in.
     """
-    panel = weekly_panel(spark, source_dir)
+    panel = weekly_panel(spark, source_dir, stored_panel)
     counts = panel.rollup("year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("basin_id").alias("n_basins"),
         F.count_distinct("year").alias("n_years"), F.grouping("year").alias("_total"))
@@ -126,13 +126,13 @@ def panel_census(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("n_years").cast("bigint"))
 
 
-def panel_quantiles_approx(spark: SparkSession, source_dir: str, accuracy: int = 1000) -> DataFrame:
+def panel_quantiles_approx(spark: SparkSession, source_dir: str, accuracy: int = 1000, stored_panel: str | None = None) -> DataFrame:
     """Approximate 5/25/50/75/95 percentiles of weekly flow per basin.
 
     A mergeable sketch per basin; with ``accuracy`` 1000 each value's rank is
     within ``n / 1000`` of the exact rank, well inside the 1% allowed.
     """
-    panel = weekly_panel(spark, source_dir)
+    panel = weekly_panel(spark, source_dir, stored_panel)
     q = F.percentile_approx("streamflow", [0.05, 0.25, 0.5, 0.75, 0.95], accuracy)
     per = panel.groupBy("basin_id").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
     return per.select("basin_id", F.col("n_rows").cast("bigint"),
@@ -143,27 +143,27 @@ def load_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "basin_clusters").filter(F.col("basin_id").isNotNull())
 
 
-def cluster_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def cluster_coverage(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """Per cluster: its basins, and how many of them survive into the weekly panel."""
     clusters = load_clusters(spark, source_dir)
-    present = panel_basins(weekly_panel(spark, source_dir)).withColumn("_in", F.lit(True))
+    present = panel_basins(weekly_panel(spark, source_dir, stored_panel)).withColumn("_in", F.lit(True))
     joined = clusters.join(present, "basin_id", "left")
     return joined.groupBy("kmeans_cluster").agg(
         F.count_distinct("basin_id").cast("bigint").alias("total_basins"),
         F.count_distinct(F.when(F.col("_in"), F.col("basin_id"))).cast("bigint").alias("basins_in_final"))
 
 
-def available_basins(spark: SparkSession, source_dir: str) -> DataFrame:
+def available_basins(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """Basins that have a cluster and appear in the weekly panel."""
-    panel = weekly_panel(spark, source_dir)
+    panel = weekly_panel(spark, source_dir, stored_panel)
     return load_clusters(spark, source_dir).join(panel_basins(panel), "basin_id", "left_semi").select(
         "basin_id", "kmeans_cluster")
 
 
-def filter_by_cluster(spark: SparkSession, source_dir: str, clusters: tuple[int, ...] = (5,)) -> DataFrame:
+def filter_by_cluster(spark: SparkSession, source_dir: str, clusters: tuple[int, ...] = (5,), stored_panel: str | None = None) -> DataFrame:
     """Panel rows of basins in the chosen clusters."""
     chosen = load_clusters(spark, source_dir).filter(F.col("kmeans_cluster").isin(list(clusters)))
-    panel = weekly_panel(spark, source_dir)
+    panel = weekly_panel(spark, source_dir, stored_panel)
     return panel.join(chosen.select("basin_id"), "basin_id", "left_semi").select("basin_id", "date", "streamflow")
 
 

@@ -41,23 +41,23 @@ def basin_skill(scored: DataFrame) -> DataFrame:
         kge("observed", "predicted").alias("kge"))
 
 
-def test_period_skill(spark: SparkSession, source_dir: str) -> DataFrame:
-    return basin_skill(persistence_rows(weekly_panel(spark, source_dir), TEST_AFTER))
+def test_period_skill(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
+    return basin_skill(persistence_rows(weekly_panel(spark, source_dir, stored_panel), TEST_AFTER))
 
 
-def persistence_basin_skill(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def persistence_basin_skill(spark: SparkSession, source_dir: str, out_dir: str | None = None, stored_panel: str | None = None) -> DataFrame:
     """NSE and KGE per basin of the persistence forecast over the test period (after 2010),
     also written as CSV with a header."""
     # One row per basin, saved once: the CSV and the returned table read the same copy.
-    skill = materialize(test_period_skill(spark, source_dir))
+    skill = materialize(test_period_skill(spark, source_dir, stored_panel))
     out = out_dir or run_folder(spark, "persistence_basin_skill")
     export_csv(skill, f"{out}/basin_scores_csv")
     return skill
 
 
-def persistence_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def persistence_metrics(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """RMSE, MAE, R^2 and NSE of the persistence forecast, per time split and pooled ('all')."""
-    scored = persistence_rows(weekly_panel(spark, source_dir)).withColumn("split", time_split("date"))
+    scored = persistence_rows(weekly_panel(spark, source_dir, stored_panel)).withColumn("split", time_split("date"))
     agg = scored.rollup("split").agg(
         F.count(F.lit(1)).alias("n_rows"), rmse("observed", "predicted").alias("rmse"),
         mae("observed", "predicted").alias("mae"), r2("observed", "predicted").alias("r2"),
@@ -73,27 +73,27 @@ def top_by_kge(skill: DataFrame, k: int = 6) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "basin_id", "nse", "kge")
 
 
-def top_basins_by_kge(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
+def top_basins_by_kge(spark: SparkSession, source_dir: str, k: int = 6, stored_panel: str | None = None) -> DataFrame:
     """The ``k`` basins with the best persistence KGE (NULLs last, ties by basin)."""
-    return top_by_kge(test_period_skill(spark, source_dir), k)
+    return top_by_kge(test_period_skill(spark, source_dir, stored_panel), k)
 
 
-def top_hydrographs(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
+def top_hydrographs(spark: SparkSession, source_dir: str, k: int = 6, stored_panel: str | None = None) -> DataFrame:
     """Dated observed and persistence-predicted flow of the ``k`` best basins by KGE."""
-    scored = persistence_rows(weekly_panel(spark, source_dir), TEST_AFTER)
+    scored = persistence_rows(weekly_panel(spark, source_dir, stored_panel), TEST_AFTER)
     top = top_by_kge(basin_skill(scored), k).select("basin_id")
     return scored.join(F.broadcast(top), "basin_id", "left_semi").select("basin_id", "date", "observed", "predicted")
 
 
-def log_residual_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    scored = persistence_rows(weekly_panel(spark, source_dir))
+def log_residual_rows(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
+    scored = persistence_rows(weekly_panel(spark, source_dir, stored_panel))
     positive = scored.filter((F.col("observed") > 0) & (F.col("predicted") > 0))
     return materialize(positive.withColumn("residual", F.log("observed") - F.log("predicted")))
 
 
-def residual_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def residual_summary(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """Largest, median and smallest absolute log residual, as ratios, and the flow differences."""
-    rows = log_residual_rows(spark, source_dir).select(
+    rows = log_residual_rows(spark, source_dir, stored_panel).select(
         F.abs("residual").alias("abs_log"), F.abs(F.col("observed") - F.col("predicted")).alias("diff_mm"))
     ends = rows.agg(F.max("abs_log").alias("max_abs"), F.max_by("diff_mm", "abs_log").alias("max_diff"),
                     F.min("abs_log").alias("min_abs"), F.min_by("diff_mm", "abs_log").alias("min_diff"))
@@ -110,10 +110,10 @@ def residual_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         "s.statistic", "s.abs_log", F.exp("s.abs_log").alias("ratio"), "s.diff_mm")
 
 
-def residual_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+def residual_histogram(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """Equal-width histogram of log residuals; the width is the smaller of Sturges and
     Freedman-Diaconis (a zero FD width is ignored); the last bin includes the maximum."""
-    rows = log_residual_rows(spark, source_dir).select("residual")
+    rows = log_residual_rows(spark, source_dir, stored_panel).select("residual")
     stats = rows.agg(F.count("residual").alias("n"), F.min("residual").alias("lo"), F.max("residual").alias("hi")).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n:
@@ -143,13 +143,13 @@ def residual_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
 
-def residual_density(spark: SparkSession, source_dir: str, points: int = 200) -> DataFrame:
+def residual_density(spark: SparkSession, source_dir: str, points: int = 200, stored_panel: str | None = None) -> DataFrame:
     """Gaussian kernel density of log residuals on an evenly spaced grid (Scott bandwidth).
 
     Each residual contributes to every grid point inside its own task; the
     partial sums per point are the only rows that are shuffled.
     """
-    rows = log_residual_rows(spark, source_dir).select("residual")
+    rows = log_residual_rows(spark, source_dir, stored_panel).select("residual")
     st = rows.agg(F.count("residual").alias("n"), F.min("residual").alias("lo"), F.max("residual").alias("hi"),
                   F.stddev_samp("residual").alias("s")).first()
     n, lo, hi, s = st["n"], st["lo"], st["hi"], st["s"]
@@ -168,9 +168,9 @@ def residual_density(spark: SparkSession, source_dir: str, points: int = 200) ->
         F.col("point").cast("int"), "x", "density")
 
 
-def basin_skill_by_cluster(spark: SparkSession, source_dir: str) -> DataFrame:
+def basin_skill_by_cluster(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
     """Mean and median persistence NSE and KGE of the basins of each cluster (NULL: no cluster)."""
-    skill = test_period_skill(spark, source_dir)
+    skill = test_period_skill(spark, source_dir, stored_panel)
     joined = materialize(skill.join(load_clusters(spark, source_dir), "basin_id", "left"))
     # A text key keeps the NULL cluster joinable.
     gk = F.to_json(F.struct("kmeans_cluster"))
