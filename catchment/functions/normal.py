@@ -1,12 +1,13 @@
-"""The inverse standard normal distribution as a SQL expression.
+"""The inverse standard normal distribution over numpy arrays.
 
-Spark has no probit function, so Wichura's algorithm AS 241 (PPND16, 1988)
-is written out as rational approximations in SQL, evaluated by generated
-code on the executors.  Accurate to about 1e-16 relative.
+Wichura's algorithm AS 241 (PPND16, 1988): rational approximations, accurate
+to about 1e-16 relative.
 """
 
 from __future__ import annotations
 
+import numpy as np
+
 # AS 241 coefficients: central region (a, b), intermediate tail (c, d), far tail (e, f).
 A = [3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3, 1.3731693765509461125e4,
      4.5921953931549871457e4, 6.7265770927008700853e4, 3.3430575583588128105e4, 2.5090809287301226727e3]
@@ -22,26 +23,16 @@ F = [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612908506
      7.86869131145613259100e-4, 1.84631831751005468180e-5, 1.42151175831644588870e-7, 2.04426310338993978564e-15]
 
 
-def _poly(coefs: list[float], x: str) -> str:
-    """Horner form of ``sum(coefs[i] * x**i)``."""
-    expr = repr(coefs[-1]) + "D"
-    for c in reversed(coefs[:-1]):
-        expr = f"({expr} * {x} + {repr(c)}D)"
-    return expr
-
-
-def probit_layers(p: str, out: str) -> list[list[str]]:
-    """Select lists that compute the normal quantile of column ``p`` into ``out``, one layer
-    per list, each layer reading the previous layer's columns.
-
-    Naming the intermediate terms keeps every generated expression small: the
-    polynomials refer to computed columns rather than repeating the logarithm.
-    """
-    qc, rt, rc, rm, rf = (f"`_{out}_{x}`" for x in ("q", "rt", "rc", "rm", "rf"))
-    return [
-        [f"`{p}` - 0.5D AS {qc}", f"sqrt(-ln(least(`{p}`, 1.0D - `{p}`))) AS {rt}"],
-        [f"0.180625D - {qc} * {qc} AS {rc}", f"{rt} - 1.6D AS {rm}", f"{rt} - 5.0D AS {rf}"],
-        [f"CASE WHEN {qc} IS NULL THEN NULL WHEN abs({qc}) <= 0.425D THEN {qc} * {_poly(A, rc)} / {_poly(B, rc)} "
-         f"ELSE sign({qc}) * CASE WHEN {rt} <= 5.0D THEN {_poly(C, rm)} / {_poly(D, rm)} "
-         f"ELSE {_poly(E, rf)} / {_poly(F, rf)} END END AS `{out}`"],
-    ]
+def _ratio(top: list[float], bottom: list[float], x: np.ndarray) -> np.ndarray:
+    return np.polyval(top[::-1], x) / np.polyval(bottom[::-1], x)
+
+
+def normal_quantile(p: np.ndarray) -> np.ndarray:
+    """The standard normal value below which a share ``p`` lies; infinite at 0 and 1."""
+    p = np.asarray(p, float)
+    centre = p - 0.5
+    with np.errstate(divide="ignore", invalid="ignore"):
+        tail = np.sqrt(-np.log(np.minimum(p, 1 - p)))
+        outer = np.where(tail <= 5, _ratio(C, D, tail - 1.6), _ratio(E, F, tail - 5))
+        outer = np.where(np.isinf(tail), np.inf, outer)
+    return np.where(np.abs(centre) <= 0.425, centre * _ratio(A, B, 0.180625 - centre * centre), np.sign(centre) * outer)

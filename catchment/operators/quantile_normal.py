@@ -3,8 +3,7 @@
 Fitting finds, per column, ``m = min(n_quantiles, n)`` exact interpolated
 quantiles at levels ``j / (m - 1)`` (distributed, see
 :mod:`catchment.operators.quantiles`).  The landmarks are the fitted state:
-at most ``n_quantiles`` numbers per column reach the driver and are written
-into the transform as array literals.  A value is placed on [0, 1] by linear
+at most ``n_quantiles`` numbers per column reach the driver and go to the tasks.  A value is placed on [0, 1] by linear
 interpolation between landmarks, averaging the interpolation from below and
 from above so that a run of equal landmarks maps to its middle; values
 within 1e-7 of the ends map to 0 or 1; the result goes through the normal
@@ -14,10 +13,15 @@ quantile, clipped to the quantiles of 1e-7 and 1 - 1e-7.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
+from catchment.functions.normal import normal_quantile
 from catchment.operators.quantiles import exact_landmarks
 from catchment.sql import q, run
 
@@ -40,54 +44,30 @@ def fit_landmarks(df: DataFrame, columns: list[str], n_quantiles: int = 1000) ->
     return landmarks
 
 
-def _cdf_layers(c: str, marks: list[float]) -> list[list[str]]:
-    """Select lists that place column ``c`` on [0, 1] as ``_p_<c>``, one layer per list."""
-    v, lm, j, k, p = q(c), q(f"_lm_{c}"), q(f"_j_{c}"), q(f"_k_{c}"), q(f"_p_{c}")
-    m = len(marks)
-    arr = "array(" + ", ".join(repr(float(x)) + "D" for x in marks) + ")"
-    lo, hi = repr(float(marks[0])) + "D", repr(float(marks[-1])) + "D"
-    ends = (f"CASE WHEN {v} IS NULL THEN NULL WHEN {v} - {BOUNDS!r}D < {lo} THEN 0.0D "
-            f"WHEN {v} + {BOUNDS!r}D > {hi} THEN 1.0D ")
-    if m == 1:
-        return [[f"{ends}ELSE 0.0D END AS {p}"]]
-    fwd = (f"CASE WHEN {j} < 0 THEN 0.0D WHEN {j} >= {m - 1} THEN 1.0D ELSE ({j} + ({v} - element_at({lm}, {j} + 1))"
-           f" / (element_at({lm}, {j} + 2) - element_at({lm}, {j} + 1))) / {m - 1}.0D END")
-    bwd = (f"CASE WHEN {k} <= 0 THEN 0.0D WHEN {k} >= {m} THEN 1.0D ELSE ({k} - (element_at({lm}, {k} + 1) - {v})"
-           f" / (element_at({lm}, {k} + 1) - element_at({lm}, {k}))) / {m - 1}.0D END")
-    return [
-        [f"{arr} AS {lm}"],
-        [f"size(filter({lm}, x -> x <= {v})) - 1 AS {j}", f"size(filter({lm}, x -> x < {v})) AS {k}"],
-        [f"{ends}ELSE 0.5D * (({fwd}) + ({bwd})) END AS {p}"],
-    ]
-
-
-def _nest(df: DataFrame, layers: list[list[str]], keep: list[str]) -> DataFrame:
-    """Apply select lists in turn, carrying ``keep`` and every column made so far."""
-    query = "{t}"
-    carried = list(keep)
-    for layer in layers:
-        names = [e.rsplit(" AS ", 1)[1] for e in layer]
-        query = f"(SELECT {', '.join(carried + layer)} FROM {query if query == '{t}' else query + ' x'})"
-        carried += names
-    return run(f"SELECT * FROM {query} y", t=df)
+def normal_scores(values: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Normal scores of non-missing values; both interpolations find their landmarks by binary search."""
+    levels = np.linspace(0, 1, len(marks))
+    p = 0.5 * (np.interp(values, marks, levels) - np.interp(-values, -marks[::-1], -levels[::-1]))
+    p = np.where(values - BOUNDS < marks[0], 0.0, np.where(values + BOUNDS > marks[-1], 1.0, p))
+    return np.clip(normal_quantile(p), CLIP, -CLIP)
 
 
 def apply_landmarks(df: DataFrame, landmarks: dict[str, list[float]], keep: list[str]) -> DataFrame:
-    """``keep`` columns plus each landmark column mapped to normal scores."""
-    from catchment.functions.normal import probit_layers
-
-    per_col = {c: (_cdf_layers(c, marks) if marks else [[f"CAST(NULL AS DOUBLE) AS {q('_p_' + c)}"]])
-               for c, marks in landmarks.items()}
-    depth = max(len(v) for v in per_col.values()) if per_col else 0
-    layers: list[list[str]] = [[] for _ in range(depth)]
-    for c, ls in per_col.items():
-        for i, layer in enumerate(ls[::-1]):
-            layers[depth - 1 - i].extend(layer)
-    for layer_set in zip(*[probit_layers(f"_p_{c}", f"_z_{c}") for c in landmarks]):
-        layers.append([e for part in layer_set for e in part])
-    inputs = [q(c) for c in keep] + [q(c) for c in landmarks]
-    staged = _nest(df.select(*dict.fromkeys(keep + list(landmarks))), layers, inputs)
-    scores = [f"CASE WHEN {q('_p_' + c)} IS NULL THEN NULL WHEN {q('_p_' + c)} <= 0.0D THEN {CLIP!r}D "
-              f"WHEN {q('_p_' + c)} >= 1.0D THEN {-CLIP!r}D "
-              f"ELSE least(greatest({q('_z_' + c)}, {CLIP!r}D), {-CLIP!r}D) END AS {q(c)}" for c in landmarks]
-    return run(f"SELECT {', '.join([q(c) for c in keep] + scores)} FROM {{t}}", t=staged)
+    """``keep`` columns plus each landmark column mapped to normal scores.
+
+    Missing values stay NULL, and so does a column without landmarks."""
+    marks = {c: np.array(m, float) for c, m in landmarks.items()}
+    picked = [q(c) for c in keep] + [f"CAST({q(c)} AS DOUBLE) AS {q('_v_' + c)}" for c in marks]
+    rows = run(f"SELECT {', '.join(picked)} FROM {{t}}", t=df)
+    schema = T.StructType([*rows.schema.fields[:len(keep)], *[T.StructField(c, T.DoubleType()) for c in marks]])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = []
+            for i, m in enumerate(marks.values(), len(keep)):
+                values = batch.column(i).fill_null(np.nan).to_numpy(zero_copy_only=False)
+                scores = normal_scores(values, m) if len(m) else values
+                made.append(pa.array(scores, pa.float64(), mask=np.isnan(values) | (len(m) == 0)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *made], names=schema.names)
+
+    return rows.mapInArrow(score, schema)

@@ -72,9 +72,18 @@ def attributions(spark: SparkSession, source_dir: str, model_dir: str | None = N
     basin and encoded feature; ``value`` is the model's input after imputation."""
     rows, state, model, nodes, slots = _fitted(spark, source_dir, model_dir)
     trees = collect_trees(nodes)
-    inputs = PipelineModel(stages=model.stages[:-1]).transform(mf.feature_columns(rows, state, []))
-    vectors = inputs.select("basin_id", vector_to_array("features").alias("x"))
-    shap = shap_rows(vectors, trees, len(feature_slots(state)))
+    imputer, assembler, linear = model.stages[:3]
+    inputs = PipelineModel(stages=[imputer, assembler]).transform(mf.feature_columns(rows, state, ["split"]))
+    vectors = materialize(inputs.select("basin_id", "split", vector_to_array("features").alias("x")))
+    # The linear part adds its coefficient times the distance from the training basins' mean.
+    means = run("SELECT slot, avg(value) AS mean FROM (SELECT posexplode(x) AS (slot, value) FROM {v} WHERE split = 'train') "
+                "GROUP BY slot", v=vectors)
+    weights = spark.createDataFrame([(i, float(c)) for i, c in enumerate(linear.coefficients)], "slot int, weight double")
+    shap = run(f"""
+      SELECT a.basin_id, a.slot, a.value, a.shap + w.weight * (a.value - m.mean) AS shap,
+             a.base + {lit(float(linear.intercept))} + (SELECT sum(w.weight * m.mean) FROM {{w}} w JOIN {{m}} m ON w.slot = m.slot) AS base
+      FROM {{a}} a JOIN {{w}} w ON a.slot = w.slot JOIN {{m}} m ON a.slot = m.slot""",
+               a=shap_rows(vectors, trees, len(feature_slots(state))), w=weights, m=means)
     return materialize(run("""
       SELECT a.basin_id, a.slot, s.feature, s.source_column, a.value, a.shap, a.base,
              a.base + sum(a.shap) OVER (PARTITION BY a.basin_id) AS prediction

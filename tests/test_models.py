@@ -50,7 +50,7 @@ def test_kfold_report_covers_every_basin_once_and_averages_the_folds(spark, smal
     folds = assign_folds(spark, small).toPandas()
     per_fold = report.drop(index=0)
     assert per_fold["n_rows"].sum() == len(folds) == report.loc[0, "n_rows"]
-    assert dict(per_fold["n_rows"]) == folds.groupby("fold").size().to_dict()
+    assert dict(per_fold["n_rows"]) == {i: int((folds["fold"] == i).sum()) for i in range(1, 6)}
     for col in ["rmse", "mae", "r2"]:
         values = per_fold[col].dropna()
         if len(values):
@@ -58,17 +58,7 @@ def test_kfold_report_covers_every_basin_once_and_averages_the_folds(spark, smal
     assert (per_fold["rmse"] >= per_fold["mae"] - 1e-12).all()
 
 
-def test_mean_flow_search_runs_fifty_trials_over_the_whole_ranges(spark, small, monkeypatch):
-    class Constant:
-        """Stands in for the learner, whose fits take long: predicts 0."""
-
-        def fit(self, rows):
-            return self
-
-        def transform(self, rows):
-            return rows.selectExpr("*", "0D AS prediction")
-
-    monkeypatch.setattr(mean_flow.mf, "learner", lambda slots, params: Constant())
+def test_mean_flow_search_runs_fifty_trials_over_the_whole_ranges(spark, small):
     log = mean_flow.tune_mean_flow_model(spark, small).toPandas()
     assert len(log) == 50 and set(log["state"]) == {"COMPLETE"}
     assert log["params_n_estimators"].between(100, 1000).all() and log["params_n_estimators"].max() > 800
@@ -83,7 +73,7 @@ def test_forecaster_search_runs_twenty_trials_of_full_length(spark, monkeypatch)
         tried.append(fc.learner(params).getMaxIter())
         return None, [(1, 0.5, 1.0 / len(tried))], 1, 1
 
-    monkeypatch.setattr(forecast, "prepared", lambda spark, source_dir: (None, None, None))
+    monkeypatch.setattr(forecast, "prepared", lambda *args: (None, None, None))
     monkeypatch.setattr(forecast, "_splits", lambda samples: (None, None, None))
     monkeypatch.setattr(forecast, "fit_with_early_stop", fit)
     log = forecast.tune_forecaster(spark, "").toPandas()

@@ -3,17 +3,14 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from catchment.functions.normal import probit_layers
+from catchment.functions.normal import normal_quantile
 from catchment.operators.quantile_normal import apply_landmarks, fit_landmarks
 
 
-def test_probit_matches_python_inverse_normal(spark):
+def test_probit_matches_python_inverse_normal():
     ps = [1e-12, 1e-7, 0.001, 0.02425, 0.2, 0.375, 0.5, 0.6, 0.9, 0.975, 0.999, 1 - 1e-9]
-    df = spark.createDataFrame([(p,) for p in ps], "p double")
-    for layer in probit_layers("p", "z"):
-        df = df.selectExpr("*", *layer)
-    got = [r["z"] for r in df.collect()]
-    for p, g in zip(ps, got):
+    assert normal_quantile([0.0, 1.0]).tolist() == [-np.inf, np.inf]
+    for p, g in zip(ps, normal_quantile(ps)):
         assert g == pytest.approx(NormalDist().inv_cdf(p), rel=1e-12, abs=1e-12)
 
 
