@@ -8,8 +8,9 @@ candidates; each text gets the length with the lowest estimated cost.
 1. ``possible_texts`` drops texts that cannot link with any other, from prefixes in hash order.
 2. ``rare_first`` orders the shingles of the others by how many texts hold them.
 3. ``link_groups`` compares each text with one central text of its shingles first.  What is linked
-   counts as one group from then on, so a group of copies never turns into all of its pairs.  Then
-   every pair of groups that share enough prefix entries is compared member by member.
+   counts as one group from then on, so a group of copies never turns into all of its pairs.  Then,
+   for every two groups that share enough prefix entries, ``possible_links`` rules out most members by
+   one comparison with what a group holds in common; the rest are compared one by one.
 """
 
 from __future__ import annotations
@@ -238,21 +239,56 @@ def link_groups(sets: DataFrame) -> DataFrame:
     grouped = saved(run("SELECT l.*, coalesce(g.component, l.id) AS component FROM {l} l LEFT JOIN {g} g ON l.id = g.id",
                         l=listed, g=groups), "grouped-prefixes")
     # Linked texts of two groups share at least as many prefix entries as the less demanding one needs.
-    pairs = run(f"""
+    near = run(f"""
       WITH entries AS (SELECT shingle, component, min(need) AS need, min(n) AS n, max(held) AS held FROM {{g}}
-                       GROUP BY shingle, component),
-           near AS (SELECT a.component AS a, b.component AS b FROM entries a JOIN entries b
-                    ON a.shingle = b.shingle AND a.component < b.component
-                    AND {can_link("a", "b")}
-                    GROUP BY a.component, b.component HAVING count(1) >= min(least(a.need, b.need))),
-           members AS (SELECT DISTINCT id, component, n, held FROM {{g}})
-      SELECT x.id AS a, y.id AS b FROM near JOIN members x ON near.a = x.component
-      JOIN members y ON near.b = y.component AND {can_link("x", "y")}""",
-                g=grouped)
-    last = verified(pairs, sets)
+                       GROUP BY shingle, component)
+      SELECT a.component AS a, b.component AS b FROM entries a JOIN entries b
+      ON a.shingle = b.shingle AND a.component < b.component AND {can_link("a", "b")}
+      GROUP BY a.component, b.component HAVING count(1) >= min(least(a.need, b.need))""", g=grouped)
+    members = saved(run("SELECT DISTINCT id, component, n, held FROM {g}", g=grouped), "group-members")
+    last = verified(possible_links(near, members, sets), sets)
     return connected_components(last if links is None else links.unionAll(last))
 
 
+def possible_links(near: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of texts that may link two groups, for pairs of groups (``a``, ``b``).
+
+    The texts of the smaller group are each compared with what most of the larger group's members hold in common.
+    A member shares no more with such a text than this common set does, and what it holds beyond the set.  So one
+    comparison decides about all members of a size, but for those that hold something more of the text."""
+    enough, whole = 100 + PERCENT, PERCENT
+    sides = saved(run("""
+      WITH sizes AS (SELECT component, count(1) AS size FROM {m} GROUP BY component)
+      SELECT IF(x.size <= y.size, a, b) AS small, IF(x.size <= y.size, b, a) AS large, greatest(x.size, y.size) AS size
+      FROM {n} JOIN sizes x ON a = x.component JOIN sizes y ON b = y.component""", n=near, m=members), "near-groups")
+    held = saved(run("""
+      SELECT m.component, m.id, m.n, explode(s.shingles) AS shingle, g.size
+      FROM (SELECT DISTINCT large, size FROM {g} WHERE size > 1) g JOIN {m} m ON g.large = m.component JOIN {s} s ON m.id = s.id""",
+                     g=sides, m=members, s=sets), "shingles-of-groups")
+    common = saved(run("SELECT component, shingle FROM {h} GROUP BY component, shingle HAVING 2 * count(1) > any_value(size)", h=held),
+                   "common-shingles")
+    asked = saved(run("""
+      SELECT x.id, x.n, g.large AS component, s.shingles, size(array_intersect(s.shingles, c.shingles)) AS same
+      FROM {g} g JOIN {m} x ON g.small = x.component JOIN {s} s ON x.id = s.id
+      JOIN (SELECT component, collect_list(shingle) AS shingles FROM {c} GROUP BY component) c ON g.large = c.component
+      WHERE g.size > 1""", g=sides, m=members, s=sets, c=common), "texts-and-groups")
+    return run(f"""
+      WITH sizes AS (SELECT DISTINCT component, n FROM {{m}}),
+           fitting AS (SELECT a.id, a.component, z.n FROM {{a}} a JOIN sizes z
+                       ON a.component = z.component AND {enough} * a.same >= {whole} * (a.n + z.n)),
+           more AS (SELECT h.component, h.id, h.n, h.shingle FROM {{h}} h LEFT ANTI JOIN {{c}} c
+                    ON h.component = c.component AND h.shingle = c.shingle),
+           texts AS (SELECT id, n, component, same, explode(shingles) AS shingle FROM {{a}})
+      SELECT x.id AS a, y.id AS b FROM {{g}} g JOIN {{m}} x ON g.small = x.component
+      JOIN {{m}} y ON g.large = y.component AND {can_link("x", "y")} WHERE g.size = 1
+      UNION
+      SELECT f.id, m.id FROM fitting f JOIN {{m}} m ON f.component = m.component AND f.n = m.n
+      UNION
+      SELECT t.id, m.id FROM texts t JOIN more m ON t.component = m.component AND t.shingle = m.shingle
+      GROUP BY t.id, m.id HAVING {enough} * (any_value(t.same) + count(1)) >= {whole} * (any_value(t.n) + any_value(m.n))""",
+               a=asked, c=common, g=sides, h=held, m=members)
+
+
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest key that the row reaches by links.
 
