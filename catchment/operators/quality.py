@@ -70,3 +70,12 @@ def missing_by_year(df: DataFrame, names: list[str], year: str = "year") -> Data
     pct = ", ".join(f"100.0D * avg(CAST({q(c)} IS NULL AS INT)) AS {q(c)}" for c in names)
     return run(f"SELECT {q(year)}, {_stack(names, q, 'variable', 'pct_missing')} "
                f"FROM (SELECT {q(year)}, {pct} FROM {{t}} GROUP BY {q(year)})", t=df)
+
+
+def missing_matrix(df: DataFrame, names: list[str], years: range, key: str = "basin_id", year: str = "year") -> DataFrame:
+    """Percent missing of each variable, with a row per variable and key and a column per year (``y1950``, ...).
+
+    A year without rows of the key stays NULL: nothing is known about it.  The years are given, so the columns don't
+    depend on the data and no pass is needed to find them."""
+    columns = ", ".join(f"max(CASE WHEN {q(year)} = {y} THEN 100 * missing_share END) AS y{y}" for y in years)
+    return run(f"SELECT variable, {q(key)}, {columns} FROM {{t}} GROUP BY variable, {q(key)}", t=missing_by_entity_year(df, names, key, year))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchment.columns import PANEL_COLUMNS, PANEL_STATIC, PANEL_STATIC_BY_THEME, QUALITY_VARS
 from catchment.operators.attributes import merge_attributes
-from catchment.operators.quality import drop_incomplete_years, missing_by_entity_year, missing_by_year, missing_counts
+from catchment.operators.quality import drop_incomplete_years, missing_by_entity_year, missing_by_year, missing_counts, missing_matrix
 from catchment.plans.flow import CLEAN_FLOW_CTE, clean_flow, load_flow, qualified_from_flow
-from catchment.plans.weather import (CLEAN_DAILY_CTE, clean_daily, daily_bounds, keyed_deliveries, load_daily,
+from catchment.plans.weather import (CLEAN_DAILY_CTE, PANEL_END, PANEL_START, clean_daily, daily_bounds, keyed_deliveries, load_daily,
                                      weekly_from_daily)
 from catchment.session import materialize, prepare, run_folder
 from catchment.sources.sinks import stage_table
@@ -90,6 +90,11 @@ def missing_by_basin_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return missing_by_entity_year(aligned_weeks(spark, source_dir), QUALITY_VARS, max_missing=MAX_MISSING_SHARE)
 
 
+def missing_by_basin_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percent missing of the quality variables with a row per variable and basin and a column per year."""
+    return missing_matrix(aligned_weeks(spark, source_dir), QUALITY_VARS, range(PANEL_START.year, PANEL_END.year + 1))
+
+
 def missing_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Percent missing per year and variable over all aligned weeks, before years are removed."""
     return missing_by_year(aligned_weeks(spark, source_dir), QUALITY_VARS)
