@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catchment.functions.metrics import kge, mae, nse, r2, rmse
-from catchment.operators.quantiles import exact_quantile_columns
+from catchment.operators.quantiles import exact_quantile_columns, exact_quantiles
 from catchment.operators.sequences import time_split
 from catchment.plans.panel import PANEL_CTE, weekly_panel
 from catchment.plans.panel_stats import load_clusters
 from catchment.session import materialize, run_folder
 from catchment.sources.sinks import export_csv
+from catchment.sql import lit, run
 
 TEST_AFTER = "2010-12-31"
 
@@ -97,11 +99,13 @@ def residual_summary(spark: SparkSession, source_dir: str, stored_panel: str | N
         F.abs("residual").alias("abs_log"), F.abs(F.col("observed") - F.col("predicted")).alias("diff_mm"))
     ends = rows.agg(F.max("abs_log").alias("max_abs"), F.max_by("diff_mm", "abs_log").alias("max_diff"),
                     F.min("abs_log").alias("min_abs"), F.min_by("diff_mm", "abs_log").alias("min_diff"))
-    med_abs = exact_quantile_columns(rows, [], "abs_log", {"med_abs": 0.5}).select("med_abs")
-    med_diff = exact_quantile_columns(rows, [], "diff_mm", {"med_diff": 0.5}).select("med_diff")
-    # Three aggregates side by side; ``ends`` always has its one row, the medians none when empty.
-    one = ends.withColumn("_k", F.lit(1)).join(med_abs.withColumn("_k", F.lit(1)), "_k", "left").join(
-        med_diff.withColumn("_k", F.lit(1)), "_k", "left")
+    # Both medians in one pass over stacked columns.
+    long = rows.selectExpr("stack(2, 'abs_log', abs_log, 'diff_mm', diff_mm) AS (column_name, value)")
+    medians = exact_quantiles(long, ["column_name"], "value", [0.5]).agg(
+        F.max(F.expr("IF(column_name = 'abs_log', quantile, NULL)")).alias("med_abs"),
+        F.max(F.expr("IF(column_name = 'diff_mm', quantile, NULL)")).alias("med_diff"))
+    # Two aggregates of one row each, side by side.
+    one = ends.withColumn("_k", F.lit(1)).join(medians.withColumn("_k", F.lit(1)), "_k")
     stats = F.array(
         F.struct(F.lit("max").alias("statistic"), F.col("max_abs").alias("abs_log"), F.col("max_diff").alias("diff_mm")),
         F.struct(F.lit("median").alias("statistic"), F.col("med_abs").alias("abs_log"), F.col("med_diff").alias("diff_mm")),
@@ -143,29 +147,35 @@ def residual_histogram(spark: SparkSession, source_dir: str, stored_panel: str |
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
 
+# Places on which residuals are counted before their density is summed.
+FINE_GRID = 1 << 16
+
+
 def residual_density(spark: SparkSession, source_dir: str, points: int = 200, stored_panel: str | None = None) -> DataFrame:
     """Gaussian kernel density of log residuals on an evenly spaced grid (Scott bandwidth).
 
-    Each residual contributes to every grid point inside its own task; the
-    partial sums per point are the only rows that are shuffled.
+    Residuals are first counted on a much finer grid, each split between its two neighbours by distance, so the
+    kernel is summed over a fixed number of places however many residuals there are.
     """
     rows = log_residual_rows(spark, source_dir, stored_panel).select("residual")
     st = rows.agg(F.count("residual").alias("n"), F.min("residual").alias("lo"), F.max("residual").alias("hi"),
                   F.stddev_samp("residual").alias("s")).first()
     n, lo, hi, s = st["n"], st["lo"], st["hi"], st["s"]
+    schema = "point int, x double, density double"
     if not n or s is None or s == 0:
-        return spark.createDataFrame([], "point int, x double, density double")
+        return spark.createDataFrame([], schema)
     h = s * n ** (-0.2)
-    start, stop = lo - 3 * h, hi + 3 * h
-    step = (stop - start) / (points - 1)
-    xs = [start + i * step for i in range(points - 1)] + [stop]
-    grid = F.array(*[F.struct(F.lit(i + 1).alias("point"), F.lit(float(x)).alias("x")) for i, x in enumerate(xs)])
-    contrib = rows.select(F.explode(grid).alias("g"), "residual").select(
-        F.col("g.point").alias("point"), F.col("g.x").alias("x"),
-        F.exp(-0.5 * F.pow((F.col("g.x") - F.col("residual")) / F.lit(h), 2)).alias("k"))
+    width = (hi - lo) / FINE_GRID
+    counted = run(f"""
+      SELECT place, sum(share) AS n FROM (
+        SELECT stack(2, i, 1 - (at - i), i + 1, at - i) AS (place, share)
+        FROM (SELECT at, floor(at) AS i FROM (SELECT (residual - {lit(lo)}) / {lit(width)} AS at FROM {{r}})))
+      GROUP BY place""", r=rows).toPandas()
+    xs = np.linspace(lo - 3 * h, hi + 3 * h, points)
+    places, weights = lo + width * counted["place"].to_numpy(float), counted["n"].to_numpy(float)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    return contrib.groupBy("point", "x").agg((F.sum("k") * F.lit(norm)).alias("density")).select(
-        F.col("point").cast("int"), "x", "density")
+    density = [norm * float(weights @ np.exp(-0.5 * ((x - places) / h) ** 2)) for x in xs]
+    return spark.createDataFrame([(i, float(x), d) for i, (x, d) in enumerate(zip(xs, density), 1)], schema)
 
 
 def basin_skill_by_cluster(spark: SparkSession, source_dir: str, stored_panel: str | None = None) -> DataFrame:
