@@ -25,6 +25,7 @@ from catchment.sql import q, run
 
 LONGEST = 5
 COUNTER_BITS = 24
+TABLES = 2  # a run of words has a counter in each table, and the lower one bounds how often it occurs
 PART_BITS = 18  # counters travel in parts of this size
 ROWS_PER_TASK = 250_000
 
@@ -47,10 +48,11 @@ class Suffixes:
         w = self.words
         self.goes_on = (breaks[w.starts[1:]] == breaks[w.ends[:-1]]) & (w.doc[1:] == w.doc[:-1])
 
-    def counters(self, size: int) -> np.ndarray:
-        """The counter of each run of ``size`` words, whether or not it lies within one piece."""
+    def counters(self, size: int) -> list[np.ndarray]:
+        """The counters of each run of ``size`` words, whether or not it lies within one piece; one array per table."""
         hashes = mix(self.keys) if size == 1 else window_hashes(self.keys, size, seed=10 + size)
-        return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+        mask = np.uint64((1 << COUNTER_BITS) - 1)
+        return [(hashes >> np.uint64(i * COUNTER_BITS) & mask).astype(np.int64) + (i << COUNTER_BITS) for i in range(TABLES)]
 
     def within(self, size: int) -> np.ndarray:
         """Whether the run of ``size`` words from each position lies within one piece."""
@@ -72,10 +74,11 @@ def plausible_runs(texts: DataFrame, least: int, slice_bytes: int) -> np.ndarray
     part = 1 << PART_BITS
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
+        counts = np.zeros(TABLES << COUNTER_BITS, np.uint32)
         for s in text_slices(batches, slice_bytes):
             for size in (1, 2, 3):
-                np.add.at(counts, s.counters(size)[s.within(size)], np.uint32(1))
+                for at in s.counters(size):
+                    np.add.at(counts, at[s.within(size)], np.uint32(1))
         # A count of at least the limit needs no exact value.
         counts = np.minimum(counts, least).astype("<u4").reshape(-1, part)
         filled = np.flatnonzero(counts.any(axis=1))
@@ -92,8 +95,8 @@ def plausible_runs(texts: DataFrame, least: int, slice_bytes: int) -> np.ndarray
                                          names=["part", "bits"])
 
     filled = texts.mapInArrow(fill, "part int, counts binary").repartition("part").mapInArrow(add, "part int, bits binary")
-    bits = np.zeros((1 << COUNTER_BITS - PART_BITS, part // 8), np.uint8)
-    for r in filled.collect():  # 2 MB in all
+    bits = np.zeros((TABLES << COUNTER_BITS - PART_BITS, part // 8), np.uint8)
+    for r in filled.collect():  # 4 MB in all
         bits[r.part] = np.frombuffer(r.bits, np.uint8)
     return bits.ravel()
 
@@ -144,8 +147,9 @@ def counted_suffixes(texts: DataFrame, bits: np.ndarray, slice_bytes: int, most:
                 totals[lang] = totals.get(lang, 0) + n
             likely = {}
             for size in (1, 2, 3):
-                at = s.counters(size)
-                likely[size] = (table[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool) & s.within(size)
+                likely[size] = s.within(size)
+                for at in s.counters(size):
+                    likely[size] &= (table[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
             known = np.flatnonzero(likely[1])
             words.add(s.keys[known], words_of(s, known[np.unique(s.keys[known], return_index=True)[1]]))
             starts = np.flatnonzero(likely[2])
@@ -222,7 +226,7 @@ def phrase_counts(suffixes: DataFrame, tasks: int, least: int) -> DataFrame:
 
 
 def mine_phrases(df: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, best: int = 2000,
-                 slice_bytes: int = 8 << 20) -> DataFrame:
+                 slice_bytes: int = 2 << 20) -> DataFrame:
     """The ``best`` phrases of each language: ``lang``, ``rank`` (from 1), ``phrase``, ``a`` (its occurrences), ``l`` and
     ``r`` (those of its parts), ``n`` (words of the language) and ``score``.
 
