@@ -55,7 +55,8 @@ def test_kfold_report_covers_every_basin_once_and_averages_the_folds(spark, smal
         values = per_fold[col].dropna()
         if len(values):
             assert abs(report.loc[0, col] - values.mean()) < 1e-12
-    assert (per_fold["rmse"] >= per_fold["mae"] - 1e-12).all()
+    scored = per_fold[per_fold["n_rows"] > 0]
+    assert (scored["rmse"] >= scored["mae"] - 1e-12).all() and per_fold["rmse"].notna().sum() == len(scored)
 
 
 def test_mean_flow_search_runs_fifty_trials_over_the_whole_ranges(spark, small):
