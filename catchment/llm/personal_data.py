@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from catchment.llm.frames import map_texts
-from catchment.llm.spans import Span, code_points, digest, overlaps, written
+from catchment.llm.spans import Span, SpanIndex, code_points, digest, written
 from catchment.sql import q, run
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -31,6 +31,7 @@ IP = re.compile(rb"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(rb"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(rb"[0-9]")
+ADDRESS = re.compile(rb"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])")
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _MARKED = re.compile(r"(\w+)\[([^\]]*)\]|[^\s]+")  # kind[data] or a word, in labelled examples
 MARGIN = 3  # words beside one with a digit or an at sign
@@ -46,6 +47,21 @@ def passes_luhn(digits: bytes) -> bool:
     return total % 10 == 0
 
 
+def plausible(kind: str, found: bytes) -> bool:
+    """Whether data that looks like ``kind`` by its shape can be such: an address has a part on each side
+    of its at sign, an IP address four numbers up to 255, a card number a right check digit."""
+    if kind == "email":
+        return re.search(rb"[^@]@[^@]", found) is not None
+    if kind == "ip":
+        numbers = ADDRESS.search(found)
+        return numbers is not None and all(int(p) <= 255 for p in numbers[0].split(b"."))
+    digits = b"".join(DIGIT.findall(found))
+    if kind == "phone":
+        return 6 <= len(digits) <= 15
+    book = len(digits) == 13 and digits.startswith((b"978", b"979"))
+    return 13 <= len(digits) <= 19 and not book and passes_luhn(digits)
+
+
 def base_spans(data: bytes) -> list[Span]:
     """Byte spans of the fixed patterns, by kind, then start."""
     found: list[Span] = []
@@ -272,9 +288,10 @@ def labelled_windows(df: DataFrame, text: str = "text", most: int = 4000) -> Dat
                 # Training pads all windows to the longest, so long ones are cut.
                 windows = [w[lo:lo + BLOCK] for w in hinted_windows(data or b"") for lo in range(0, len(w), BLOCK)]
                 spans = base_spans(data) if windows else []
+                found = [(TAGS.index(k), SpanIndex([s for s in spans if s[0] == k])) for k in KINDS]
                 for window in windows:
                     words.append([data[a:b][:64] for a, b in window])
-                    tags.append([next((TAGS.index(k) for k, s, e in spans if s < b and a < e), 0) for a, b in window])
+                    tags.append([next((tag for tag, known in found if known.touches(a, b)), 0) for a, b in window])
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.binary())), pa.array(tags, pa.list_(pa.int32()))],
                                              names=["words", "tags"])
 
@@ -312,6 +329,7 @@ def find_personal(datas: list[bytes], tagger: Tagger) -> list[tuple[list[Span],
     """Per text: the fixed patterns' spans and all spans, in code points, by kind, then start."""
     windows = [(i, w) for i, data in enumerate(datas) for w in hinted_windows(data)]
     base = [base_spans(data) for data in datas]
+    known = [SpanIndex(spans) for spans in base]
     extra: list[list[Span]] = [[] for _ in datas]
     for lo in range(0, len(windows), 2000):
         part = windows[lo:lo + 2000]
@@ -324,8 +342,8 @@ def find_personal(datas: list[bytes], tagger: Tagger) -> list[tuple[list[Span],
                 if tags[at]:
                     start, stop = window[at][0], window[end - 1][1]
                     stop -= len(datas[i][start:stop]) - len(datas[i][start:stop].rstrip(b",.;:!?|"))
-                    # Other patterns own what they overlap; a run without digits or an at sign is no data.
-                    if not overlaps(start, stop, base[i]) and _HINT.search(datas[i], start, stop):
+                    # The fixed patterns own what they overlap.
+                    if not known[i].touches(start, stop) and plausible(TAGS[tags[at]], datas[i][start:stop]):
                         extra[i].append((TAGS[tags[at]], start, stop))
                 at = end
     out = []

@@ -3,20 +3,24 @@
 Keys and tokens have a form that a pattern finds.  A password has none, but it stands behind a word
 such as "password:".  Such a value is cut into dictionary words, dates, repeats, keyboard walks and
 plain characters at the least total guessing cost.  Values that stay costly are reported; samples
-such as "changeme" are cheap and are not.
+such as "changeme" are cheap and are not.  The dictionary holds words known from passwords and the
+words that most documents of the corpus use, so that ordinary prose is cheap as well.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from catchment.llm.frames import map_texts
-from catchment.llm.spans import Span, code_points, digest, overlaps, written
+from catchment.llm.spans import Span, SpanIndex, code_points, digest, written
+from catchment.sql import q, run
 
 KINDS = ["assign", "access", "hex", "password"]
 
@@ -26,8 +30,15 @@ HEX = re.compile(rb"[0-9a-f]{16,}")
 ASSIGN_HINTS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 
 # A value behind a word that announces a credential, also as the end of a name such as DB_PASSWORD.
-CONTEXT = re.compile(rb"""(?i:password|passwd|passphrase|passcode|pwd|secret|credentials?|login)["']?\x20*[:=]\x20*["']?([\x21\x23-\x26\x28-\x7e]{6,})""")
-CONTEXT_HINTS = (b"pass", b"pwd", b"secret", b"credential", b"login")
+CONTEXT = re.compile(rb"""(?i:password|passwd|passphrase|passcode|pwd|secret|credentials?|login|token|api_?key)["']?\x20*[:=]\x20*["']?([\x21\x23-\x26\x28-\x7e]{6,})""")
+CONTEXT_HINTS = (b"pass", b"pwd", b"secret", b"credential", b"login", b"token", b"api")
+CLOSING = b",;:.)]}>"  # marks behind a value that belong to the text around it
+
+# Values that name a place or a setting and hold no secret: URLs without a user, paths, names and calls in code.
+REFERENCE = re.compile(r"""[A-Za-z][A-Za-z0-9+.-]*://[^@]*
+                           |(?:[$%][{(]*|[{<(\[]+)[A-Za-z_]+%?
+                           |[~./]*[A-Za-z_]+(?:(?:\.|->|::|/)[A-Za-z_]+)+(?:[(\[][A-Za-z_.,]*)?
+                           |[A-Za-z_]+[(\[][A-Za-z_.,]*""", re.VERBOSE)
 
 # Words that people use in passwords and in sample settings, the most common first.
 COMMON_WORDS = """password admin welcome login user test example secret changeme default guest root master
@@ -38,7 +49,8 @@ your here none null true false insert enter todo redacted hidden removed my new
 company office home family money happy lucky star blue green black white red orange purple silver gold tiger
 lion eagle horse pepper cookie cheese coffee chocolate banana apple""".split()
 RANK = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+SHORTEST_WORD, LONGEST_WORD = 3, 20  # of those taken from the corpus
+LETTERS = bytes(b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b > 127 else 32 for b in range(256))
 KEY_ROWS = ["`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz"]
 LOOKALIKE = str.maketrans("4@310$5!7", "aaeiossit")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[12]\d|3[01]))?)?|"
@@ -54,8 +66,39 @@ def _walks() -> set[str]:
 WALKS = _walks()
 
 
-def guess_cost(value: str) -> float:
-    """Log10 of the guesses that an informed attacker needs, at least, for ``value``.
+def corpus_ranks(df: DataFrame, text: str = "text", most: int = 50_000, least: int = 5) -> dict[str, int]:
+    """Words of a guessing dictionary with their ranks: ``COMMON_WORDS``, then the ``most`` words that occur in
+    the most documents (at least ``least``).  Values behind credential words are not counted as words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[bytes] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            words = [w for w in seen if SHORTEST_WORD <= len(w) <= LONGEST_WORD and w.isascii()]
+            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array([seen[w] for w in words], pa.int64())],
+                                              names=["word", "n"])
+
+        for batch in batches:
+            for data in batch.column(0).cast(pa.large_binary()).to_pylist():
+                seen.update(set((CONTEXT.sub(b" ", data) if has_context(data) else data).translate(LETTERS).split()))
+                if len(seen) > 1_000_000:
+                    yield rows()
+                    seen.clear()
+        yield rows()
+
+    counted = run(f"SELECT {q(text)} AS t FROM {{d}} WHERE {q(text)} IS NOT NULL", d=df).mapInArrow(count, "word string, n long")
+    top = run(f"""SELECT word FROM (SELECT word, sum(n) AS n FROM {{c}} GROUP BY word) WHERE n >= {int(least)}
+                  ORDER BY n DESC, word LIMIT {int(most)}""", c=counted)
+    words = dict.fromkeys([*COMMON_WORDS, *(r.word for r in top.collect())])
+    return {w: i + 1 for i, w in enumerate(words)}
+
+
+def has_context(data: bytes) -> bool:
+    low = data.lower()
+    return any(h in low for h in CONTEXT_HINTS)
+
+
+def guess_cost(value: str, ranks: dict[str, int] = RANK) -> float:
+    """Log10 of the guesses that an informed attacker needs, at least, for ``value``; ``ranks`` is the dictionary.
 
     ``least[i]`` is the cheapest cost of the first ``i`` characters; a plain character costs a factor
     of ten.  Parts end at bounded lengths or at the end of a run, so the cost is linear in the length.
@@ -72,9 +115,9 @@ def guess_cost(value: str) -> float:
     for i in range(n):
         least[i + 1] = min(least[i + 1], least[i] + 1)
         for j in range(i + 2, min(n, i + LONGEST_WORD) + 1):
-            rank = RANK.get(low[i:j]) or RANK.get(plain[i:j])
+            rank = ranks.get(low[i:j]) or ranks.get(plain[i:j])
             if rank:
-                varied = (value[i:j] != low[i:j]) + (low[i:j] not in RANK)
+                varied = (value[i:j] != low[i:j]) + (low[i:j] not in ranks)
                 offer(i, j, math.log10(rank + 1) + varied * math.log10(4))
         found = DATE.match(value, i)
         if found:
@@ -109,35 +152,41 @@ def base_spans(data: bytes) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def password_spans(data: bytes, known: list[Span], least_cost: float) -> list[Span]:
-    """Credential values outside the known spans that are at least ``least_cost`` hard to guess."""
-    low = data.lower()
-    if not any(h in low for h in CONTEXT_HINTS):
+def password_spans(data: bytes, base: list[Span], least_cost: float, ranks: dict[str, int]) -> list[Span]:
+    """Credential values that are at least ``least_cost`` hard to guess and not within a span of ``base``."""
+    if not has_context(data):
         return []
-    return [("password", *m.span(1)) for m in CONTEXT.finditer(data)
-            if not overlaps(*m.span(1), known) and guess_cost(m[1].decode()) >= least_cost]
+    known, found = SpanIndex(base), []
+    for m in CONTEXT.finditer(data):
+        value = m[1].rstrip(CLOSING)
+        start, end = m.start(1), m.start(1) + len(value)
+        if not known.holds(start, end) and not REFERENCE.fullmatch(value.decode()) and guess_cost(value.decode(), ranks) >= least_cost:
+            found.append(("password", start, end))
+    return found
 
 
-def find_secrets(data: bytes, least_cost: float) -> tuple[list[Span], list[Span]]:
+def find_secrets(data: bytes, least_cost: float, ranks: dict[str, int] = RANK) -> tuple[list[Span], list[Span]]:
     """Spans in code points: those of the fixed patterns, and all."""
     base = base_spans(data)
-    extra = password_spans(data, base, least_cost)
+    extra = password_spans(data, base, least_cost, ranks)
     spans = code_points(data, base + extra)
     return spans[:len(base)], sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def scan_secrets(df: DataFrame, text: str = "text", least_cost: float = 7.0) -> DataFrame:
+def scan_secrets(df: DataFrame, text: str = "text", least_cost: float = 7.0, ranks: dict[str, int] | None = None) -> DataFrame:
     """Add ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` and ``spans``.
 
     Spans are ``kind:start:end`` in code points (end exclusive), by start, then kind, joined by
     commas.  ``base_sha256`` is the SHA-256 of the fixed patterns' spans alone.  A password must cost
-    10 to the power ``least_cost`` guesses.  NULL and empty texts hold no secrets.  Input columns with
+    10 to the power ``least_cost`` guesses by the dictionary ``ranks`` (left out: that of ``df``).  NULL and empty texts hold no secrets.  Input columns with
     the names above are replaced; repeated rows are scanned each.
     """
+    ranks = corpus_ranks(df, text) if ranks is None else ranks
+
     def make(texts: pa.Array) -> list[pa.Array]:
         rows = []
         for data in texts.cast(pa.large_binary()).to_pylist():
-            base, spans = find_secrets(data or b"", least_cost)
+            base, spans = find_secrets(data or b"", least_cost, ranks)
             kinds = [k for k, _, _ in base]
             rows.append((*map(kinds.count, KINDS[:3]), digest(base), written(spans)))
         columns = list(zip(*rows))

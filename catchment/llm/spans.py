@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 Span = tuple[str, int, int]
 
@@ -28,5 +30,16 @@ def digest(spans: list[Span]) -> str:
     return hashlib.sha256(written(spans).encode()).hexdigest()
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(a < end and start < b for _, a, b in spans)
+class SpanIndex:
+    """Tells whether a range touches any of some spans, or lies within one, by binary search."""
+
+    def __init__(self, spans: list[Span]):
+        ordered = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in ordered]
+        self.reach = [0, *accumulate((end for _, end in ordered), max)]  # the furthest end of the first spans
+
+    def touches(self, start: int, end: int) -> bool:
+        return self.reach[bisect_left(self.starts, end)] > start
+
+    def holds(self, start: int, end: int) -> bool:
+        return self.reach[bisect_right(self.starts, start)] >= end > 0
