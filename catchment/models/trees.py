@@ -4,8 +4,8 @@ A saved MLlib tree ensemble stores its nodes as a Parquet table (tree id,
 node id, prediction, training count, gain, children, split feature and
 threshold) and the tree weights beside it; both are read back with Spark.
 Attributions use path-dependent TreeSHAP (Lundberg et al., 2018): the
-trees are small fitted state, broadcast to the tasks, and every row of the
-table is explained where it lies, Arrow batch by Arrow batch.
+trees are small fitted state, broadcast to the tasks, and the rows of an
+Arrow batch are explained together, one pass over each tree's leaves.
 """
 
 from __future__ import annotations
@@ -68,62 +68,48 @@ class Tree:
         return float(self.value[j])
 
 
-def _extend(path: list[list[float]], pz: float, po: float, pi: int) -> list[list[float]]:
-    path = [list(e) for e in path]
-    depth = len(path)
-    path.append([pi, pz, po, 1.0 if depth == 0 else 0.0])
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = pz * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwind(path: list[list[float]], i: int) -> list[list[float]]:
-    depth = len(path) - 1
-    n = path[depth][3]
-    zi, oi = path[i][1], path[i][2]
-    w = [e[3] for e in path]
-    for j in range(depth - 1, -1, -1):
-        if oi != 0:
-            t = w[j]
-            w[j] = n * (depth + 1) / ((j + 1) * oi)
-            n = t - w[j] * zi * (depth - j) / (depth + 1)
-        else:
-            w[j] = w[j] * (depth + 1) / (zi * (depth - j))
-    out = []
-    for j in range(depth):
-        src = path[j] if j < i else path[j + 1]
-        out.append([src[0], src[1], src[2], w[j]])
-    return out
-
-
-def tree_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
-    """Path-dependent TreeSHAP values of one tree for one row."""
-    phi = np.zeros(n_features)
-
-    def recurse(j: int, path, pz: float, po: float, pi: int) -> None:
-        path = _extend(path, pz, po, pi)
-        if tree.left[j] < 0:
-            for i in range(1, len(path)):
-                w = sum(e[3] for e in _unwind(path, i))
-                phi[int(path[i][0])] += w * (path[i][2] - path[i][1]) * tree.value[j]
-            return
-        d = tree.feature[j]
-        hot, cold = (tree.left[j], tree.right[j]) if x[d] <= tree.threshold[j] else (tree.right[j], tree.left[j])
-        iz, io = 1.0, 1.0
-        k = next((i for i in range(1, len(path)) if path[i][0] == d), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        recurse(hot, path, iz * tree.cover[hot] / tree.cover[j], io, d)
-        recurse(cold, path, iz * tree.cover[cold] / tree.cover[j], 0.0, d)
-
-    recurse(0, [], 1.0, 1.0, -1)
+    def leaf_paths(self) -> Iterator[tuple[float, dict[int, tuple[float, float, float]]]]:
+        """Each leaf's value and, per feature on its path, the range ``(low, high]`` that leads there and the
+        share of training rows that went the leaf's way at the feature's splits."""
+        stack = [(0, {})]
+        while stack:
+            j, path = stack.pop()
+            if self.left[j] < 0:
+                yield self.value[j], path
+                continue
+            d, cut = int(self.feature[j]), self.threshold[j]
+            low, high, share = path.get(d, (-np.inf, np.inf, 1.0))
+            for child, bounds in ((self.left[j], (low, min(high, cut))), (self.right[j], (max(low, cut), high))):
+                stack.append((child, {**path, d: (*bounds, share * self.cover[child] / self.cover[j])}))
+
+
+def tree_shap(tree: Tree, x: np.ndarray) -> np.ndarray:
+    """Path-dependent TreeSHAP values of one tree for all rows of ``x`` (row x feature) at once.
+
+    A leaf's Shapley weights are the integral over t in [0, 1] of a product with the factor
+    ``t * followed + (1 - t) * share`` for each other feature on its path.  The product is a polynomial
+    in t, so Gauss-Legendre points give the integral exactly.
+    """
+    phi = np.zeros(x.shape)
+    for value, path in tree.leaf_paths():
+        if not path:
+            continue
+        features = list(path)
+        low, high, share = np.array(list(path.values())).T
+        at = x[:, features]
+        followed = (~(at <= low) & ((high == np.inf) | (at <= high))).astype(float)  # NaN goes right
+        points, weights = np.polynomial.legendre.leggauss(len(features) // 2 + 1)
+        for t, weight in zip((points + 1) / 2, weights / 2):
+            factors = t * followed + (1 - t) * share
+            before, after = np.ones_like(factors), np.ones_like(factors)
+            before[:, 1:] = np.cumprod(factors[:, :-1], axis=1)
+            after[:, :-1] = np.cumprod(factors[:, :0:-1], axis=1)[:, ::-1]
+            phi[:, features] += value * weight * (followed - share) * before * after
     return phi
 
 
-def ensemble_shap(trees: list[Tree], x: np.ndarray, n_features: int) -> np.ndarray:
-    return sum(t.weight * tree_shap(t, x, n_features) for t in trees)
+def ensemble_shap(trees: list[Tree], x: np.ndarray) -> np.ndarray:
+    return sum((t.weight * tree_shap(t, x) for t in trees), np.zeros(x.shape))
 
 
 def collect_trees(nodes: DataFrame) -> list[Tree]:
@@ -147,14 +133,9 @@ def shap_rows(df: DataFrame, trees: list[Tree], n_features: int, key: str = "bas
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
         for pdf in batches:
-            out = []
-            for k, xs in zip(pdf[key], pdf[vector]):
-                x = np.asarray(xs, dtype=float)
-                phi = ensemble_shap(model, x, n_features)
-                out.append(pd.DataFrame({key: k, "slot": np.arange(n_features, dtype=np.int32),
-                                         "value": x, "shap": phi, "base": base}))
-            yield pd.concat(out) if out else pd.DataFrame(
-                {key: [], "slot": [], "value": [], "shap": [], "base": []})
+            x = np.array(pdf[vector].tolist(), dtype=float).reshape(len(pdf), n_features)
+            yield pd.DataFrame({key: pdf[key].repeat(n_features), "slot": np.tile(np.arange(n_features, dtype=np.int32), len(pdf)),
+                                "value": x.ravel(), "shap": ensemble_shap(model, x).ravel(), "base": base})
 
     return df.select(key, vector).mapInPandas(
         explain, f"{key} string, slot int, value double, shap double, base double")

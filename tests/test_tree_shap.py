@@ -21,8 +21,8 @@ def _and_tree():
 def test_and_tree_attributions():
     t = _and_tree()
     assert t.expected_value() == 2.0
-    phi = tree_shap(t, np.array([1.0, 1.0]), 2)
-    assert np.allclose(phi, [3.0, 3.0])
+    phi = tree_shap(t, np.array([[1.0, 1.0]]))
+    assert np.allclose(phi, [[3.0, 3.0]])
 
 
 def _conditional_expectation(tree, x, subset):
@@ -58,16 +58,17 @@ def test_matches_brute_force_shapley_on_a_random_tree():
 
     grow(4, 40)
     t = Tree(rows)
-    x = rng.normal(size=3)
-    phi = ensemble_shap([t], x, 3)
+    rows = rng.normal(size=(20, 3))
+    rows[7, 1] = np.nan  # goes right at every split
     m = 3
-    want = np.zeros(m)
-    for i in range(m):
-        others = [j for j in range(m) if j != i]
-        for r in range(len(others) + 1):
-            for s in itertools.combinations(others, r):
-                wgt = math.factorial(len(s)) * math.factorial(m - len(s) - 1) / math.factorial(m)
-                want[i] += wgt * (_conditional_expectation(t, x, set(s) | {i})
-                                  - _conditional_expectation(t, x, set(s)))
-    assert np.allclose(phi, 0.5 * want)
-    assert math.isclose(phi.sum() + 0.5 * t.expected_value(), 0.5 * t.predict(x))
+    for x, phi in zip(rows, ensemble_shap([t], rows)):
+        want = np.zeros(m)
+        for i in range(m):
+            others = [j for j in range(m) if j != i]
+            for r in range(len(others) + 1):
+                for s in itertools.combinations(others, r):
+                    wgt = math.factorial(len(s)) * math.factorial(m - len(s) - 1) / math.factorial(m)
+                    want[i] += wgt * (_conditional_expectation(t, x, set(s) | {i})
+                                      - _conditional_expectation(t, x, set(s)))
+        assert np.allclose(phi, 0.5 * want)
+        assert math.isclose(phi.sum() + 0.5 * t.expected_value(), 0.5 * t.predict(x), abs_tol=1e-12)
