@@ -13,7 +13,10 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -50,6 +53,7 @@ company office home family money happy lucky star blue green black white red ora
 lion eagle horse pepper cookie cheese coffee chocolate banana apple""".split()
 RANK = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
 SHORTEST_WORD, LONGEST_WORD = 3, 20  # of those taken from the corpus
+WORD_BUCKETS = 1024
 LETTERS = bytes(b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b > 127 else 32 for b in range(256))
 KEY_ROWS = ["`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz"]
 LOOKALIKE = str.maketrans("4@310$5!7", "aaeiossit")
@@ -69,25 +73,42 @@ WALKS = _walks()
 def corpus_ranks(df: DataFrame, text: str = "text", most: int = 50_000, least: int = 5) -> dict[str, int]:
     """Words of a guessing dictionary with their ranks: ``COMMON_WORDS``, then the ``most`` words that occur in
     the most documents (at least ``least``).  Values behind credential words are not counted as words."""
+    def packed(seen: Counter[bytes]) -> pa.RecordBatch:
+        """The counted words as one row per bucket, so that a shuffle moves few rows."""
+        words = [w for w in seen if SHORTEST_WORD <= len(w) <= LONGEST_WORD and w.isascii()]
+        buckets = np.fromiter((crc32(w) % WORD_BUCKETS for w in words), np.int32, len(words))
+        order = np.argsort(buckets, kind="stable")
+        filled, first = np.unique(buckets[order], return_index=True)
+        ends = pa.array(np.append(first, len(words)), pa.int32())
+        counts = np.fromiter((seen[w] for w in words), np.int64, len(words))[order]
+        return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.ListArray.from_arrays(ends, pa.array(words, pa.binary()).take(pa.array(order))),
+                                           pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))], names=["bucket", "words", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
-
-        def rows() -> pa.RecordBatch:
-            words = [w for w in seen if SHORTEST_WORD <= len(w) <= LONGEST_WORD and w.isascii()]
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array([seen[w] for w in words], pa.int64())],
-                                              names=["word", "n"])
-
         for batch in batches:
             for data in batch.column(0).cast(pa.large_binary()).to_pylist():
                 seen.update(set((CONTEXT.sub(b" ", data) if has_context(data) else data).translate(LETTERS).split()))
                 if len(seen) > 1_000_000:
-                    yield rows()
+                    yield packed(seen)
                     seen.clear()
-        yield rows()
-
-    counted = run(f"SELECT {q(text)} AS t FROM {{d}} WHERE {q(text)} IS NOT NULL", d=df).mapInArrow(count, "word string, n long")
-    top = run(f"""SELECT word FROM (SELECT word, sum(n) AS n FROM {{c}} GROUP BY word) WHERE n >= {int(least)}
-                  ORDER BY n DESC, word LIMIT {int(most)}""", c=counted)
+        yield packed(seen)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, parts in groupby(rows, key=lambda row: row[0]):
+            total: Counter[bytes] = Counter()
+            for _, words, counts in parts:
+                for word, n in zip(words, counts):
+                    total[word] += n
+            known = [(w.decode(), n) for w, n in total.items() if n >= least]
+            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in known], pa.string()), pa.array([n for _, n in known], pa.int64())],
+                                             names=["word", "n"])
+
+    counted = run(f"SELECT {q(text)} AS t FROM {{d}} WHERE {q(text)} IS NOT NULL", d=df).mapInArrow(
+        count, "bucket int, words array<binary>, counts array<long>")
+    added = counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add, "word string, n long")
+    top = run(f"SELECT word FROM {{a}} ORDER BY n DESC, word LIMIT {int(most)}", a=added)
     words = dict.fromkeys([*COMMON_WORDS, *(r.word for r in top.collect())])
     return {w: i + 1 for i, w in enumerate(words)}
 
