@@ -74,13 +74,13 @@ def plausible_runs(texts: DataFrame, least: int, slice_bytes: int) -> np.ndarray
     part = 1 << PART_BITS
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(TABLES << COUNTER_BITS, np.uint32)
+        counts = np.zeros(TABLES << COUNTER_BITS, "<u4")
         for s in text_slices(batches, slice_bytes):
             for size in (1, 2, 3):
                 for at in s.counters(size):
                     np.add.at(counts, at[s.within(size)], np.uint32(1))
         # A count of at least the limit needs no exact value.
-        counts = np.minimum(counts, least).astype("<u4").reshape(-1, part)
+        counts = np.minimum(counts, np.uint32(least), out=counts).reshape(-1, part)
         filled = np.flatnonzero(counts.any(axis=1))
         blobs = [pa.compress(counts[i].tobytes(), codec="zstd", asbytes=True) for i in filled.tolist()]
         yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(blobs, pa.binary())], names=["part", "counts"])
