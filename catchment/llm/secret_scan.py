@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from catchment.llm.frames import map_texts
+from catchment.llm.frames import map_texts, saved
 from catchment.llm.spans import Span, SpanIndex, code_points, digest, written
 from catchment.sql import q, run
 
@@ -72,7 +72,8 @@ WALKS = _walks()
 
 def corpus_ranks(df: DataFrame, text: str = "text", most: int = 50_000, least: int = 5) -> dict[str, int]:
     """Words of a guessing dictionary with their ranks: ``COMMON_WORDS``, then the ``most`` words that occur in
-    the most documents (at least ``least``).  Values behind credential words are not counted as words."""
+    the most documents (at least ``least``; words tied at the last place are left out together).
+    Values behind credential words are not counted as words."""
     def packed(seen: Counter[bytes]) -> pa.RecordBatch:
         """The counted words as one row per bucket, so that a shuffle moves few rows."""
         words = [w for w in seen if SHORTEST_WORD <= len(w) <= LONGEST_WORD and w.isascii()]
@@ -108,7 +109,10 @@ def corpus_ranks(df: DataFrame, text: str = "text", most: int = 50_000, least: i
     counted = run(f"SELECT {q(text)} AS t FROM {{d}} WHERE {q(text)} IS NOT NULL", d=df).mapInArrow(
         count, "bucket int, words array<binary>, counts array<long>")
     added = counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add, "word string, n long")
-    top = run(f"SELECT word FROM {{a}} ORDER BY n DESC, word LIMIT {int(most)}", a=added)
+    known = saved(added, "dictionary-words")
+    # The words to keep are found by their counts, so that no task and not the driver sees more than these.
+    top = run(f"""WITH steps AS (SELECT n, sum(count(1)) OVER (ORDER BY n DESC) AS upto FROM {{k}} GROUP BY n)
+                  SELECT word FROM {{k}} WHERE n >= (SELECT min(n) FROM steps WHERE upto <= {int(most)}) ORDER BY n DESC, word""", k=known)
     words = dict.fromkeys([*COMMON_WORDS, *(r.word for r in top.collect())])
     return {w: i + 1 for i, w in enumerate(words)}
 
@@ -199,8 +203,8 @@ def scan_secrets(df: DataFrame, text: str = "text", least_cost: float = 7.0, ran
 
     Spans are ``kind:start:end`` in code points (end exclusive), by start, then kind, joined by
     commas.  ``base_sha256`` is the SHA-256 of the fixed patterns' spans alone.  A password must cost
-    10 to the power ``least_cost`` guesses by the dictionary ``ranks`` (left out: that of ``df``).  NULL and empty texts hold no secrets.  Input columns with
-    the names above are replaced; repeated rows are scanned each.
+    10 to the power ``least_cost`` guesses by the dictionary ``ranks`` (left out: that of ``df``).  NULL and
+    empty texts hold no secrets.  Input columns with the names above are replaced; repeated rows are scanned each.
     """
     ranks = corpus_ranks(df, text) if ranks is None else ranks
 

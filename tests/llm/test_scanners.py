@@ -84,6 +84,8 @@ def test_dictionary_from_the_corpus(spark):
     new = [w for w in ranks if w not in secret_scan.RANK]
     assert new == ["river", "mountains"]  # "the" is known already; rare words and passwords are left out
     assert secret_scan.corpus_ranks(spark.createDataFrame([], "text string")) == secret_scan.RANK
+    tied = spark.createDataFrame([("the river mountains",)] * 6 + [("river the",)], "text string")
+    assert [w for w in secret_scan.corpus_ranks(tied, most=2) if w not in secret_scan.RANK] == ["river"]
 
 
 def test_numbers_of_other_kinds_are_no_personal_data():
