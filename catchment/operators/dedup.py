@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame
 from catchment.sql import cols, q, run
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str],
+                   together: list[str] | None = None) -> DataFrame:
     """One row per key: the values of the row with the greatest ``order_col``.
 
-    Written as ``max_by`` aggregates so that Spark combines copies on the map
-    side before the shuffle: a key delivered many times costs one row per map
-    task in the exchange, however many copies it has.  Rows tied on
-    ``order_col`` must carry equal values (copies), so any of them may stand.
+    Rows are shuffled as they are and compared afterwards.  Most keys come once, so combining them before the
+    shuffle would hold a whole input split in memory and send each value with its own copy of ``order_col``.
+    The values are picked as one struct, which Spark groups by sorting: a task can spill, and its rows stay
+    sorted by key.
+    ``together`` names those of the keys that decide a row's task (default: all); later groupings that include
+    them need no further shuffle.  Rows tied on ``order_col`` must carry equal values (copies), so any of them
+    may stand.
     """
-    picked = ", ".join(f"max_by({q(c)}, {q(order_col)}) AS {q(c)}" for c in value_cols)
-    return run(f"SELECT {cols(keys)}, {picked}, max({q(order_col)}) AS {q(order_col)} "
-               f"FROM {{t}} GROUP BY {cols(keys)}", t=df)
+    return run(f"SELECT {cols(keys)}, {cols(value_cols, '_latest')}, {q(order_col)} FROM ("
+               f"SELECT {cols(keys)}, max_by(struct({cols(value_cols)}), {q(order_col)}) AS _latest, max({q(order_col)}) AS {q(order_col)} "
+               f"FROM (SELECT {cols([*keys, *value_cols, order_col])} FROM {{t}} DISTRIBUTE BY {cols(together or keys)}) "
+               f"GROUP BY {cols(keys)})", t=df)
 
 
 def first_per_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:

@@ -27,7 +27,7 @@ def keyed_deliveries(raw: DataFrame) -> DataFrame:
 
 def clean_daily(raw: DataFrame) -> DataFrame:
     """One row per basin and day: the latest delivery wins (NaN is already NULL)."""
-    return latest_per_key(keyed_deliveries(raw), ["basin_id", "date"], "delivered_at", WEATHER_VARS)
+    return latest_per_key(keyed_deliveries(raw), ["basin_id", "date"], "delivered_at", WEATHER_VARS, together=["basin_id"])
 
 
 def daily_bounds(raw: DataFrame) -> DataFrame:
