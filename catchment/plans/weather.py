@@ -12,7 +12,7 @@ from catchment.operators.resample import resample_weekly
 from catchment.session import prepare, run_folder
 from catchment.sources.sinks import stage_table, write_parquet
 from catchment.sources.tables import read_table
-from catchment.sql import cols, run
+from catchment.sql import q, run
 
 PANEL_START = dt.date(1950, 1, 1)
 PANEL_END = dt.date(2020, 12, 31)
@@ -72,12 +72,16 @@ def daily_weather_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     last day, days missing between them, and days whose chosen row lacks precipitation."""
     raw = keyed_deliveries(load_daily(spark, source_dir))
     chosen = clean_daily(raw)
-    all_cols = cols(raw.columns)
+    # Copies are told by a 64-bit hash of the row, compared within a basin and day.  NULLs don't change a hash, so it
+    # also takes in which columns are NULL.
+    row = ", ".join(f"{q(c)}, {q(c)} IS NULL" for c in raw.columns)
     return run(f"""
-      WITH per_row AS (SELECT basin_id, delivered_at, count(1) AS copies FROM {{raw}} GROUP BY {all_cols}),
+      WITH per_row AS (SELECT basin_id, delivered_at, count(1) AS copies
+                       FROM (SELECT basin_id, date, delivered_at, xxhash64({row}) AS row FROM {{raw}} DISTRIBUTE BY basin_id)
+                       GROUP BY basin_id, date, delivered_at, row),
       delivered AS (
         SELECT basin_id, sum(copies) AS rows, count(1) AS distinct_rows,
-               count(DISTINCT delivered_at) AS versions
+               size(collect_set(delivered_at)) AS versions
         FROM per_row GROUP BY basin_id),
       days AS (
         SELECT basin_id, count(1) AS days, min(date) AS first_day, max(date) AS last_day,

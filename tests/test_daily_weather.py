@@ -1,8 +1,24 @@
-"""Daily weather is shuffled once."""
+"""Cleaning and checking daily weather.  All small tables are made up."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+from catchment.columns import WEATHER_VARS
 from catchment.plans import weather
+from catchment.sources.tables import SCHEMAS
+
+
+def delivered(spark, rows):
+    """Deliveries of (basin, day, p_mean, t_mean, hour of delivery)."""
+    place = [WEATHER_VARS.index(v) for v in ("p_mean", "t_mean")]
+    full = []
+    for basin, day, *values, hour in rows:
+        held = [None] * len(WEATHER_VARS)
+        for i, v in zip(place, values):
+            held[i] = v
+        full.append((basin, day, *held, "file.csv", dt.datetime(2021, 1, 1, hour)))
+    return spark.createDataFrame(full, SCHEMAS["meteo_daily"])
 
 
 def test_days_and_weeks_share_one_shuffle(spark, small, capsys):
@@ -12,3 +28,11 @@ def test_days_and_weeks_share_one_shuffle(spark, small, capsys):
     assert plan.count("Exchange hashpartitioning") == 1
     # The shuffle comes first: nothing is grouped over a whole input split.
     assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_rows_that_differ_in_which_value_is_missing_are_no_repeats(spark, tmp_path):
+    day = dt.date(2000, 1, 1)
+    rows = delivered(spark, [("A", day, 1.0, None, 1), ("A", day, None, 1.0, 1), ("A", day, 1.0, None, 1), ("A", day, 2.0, 2.0, 3)])
+    rows.write.parquet(str(tmp_path / "meteo_daily.parquet"))
+    got = weather.daily_weather_quality(spark, str(tmp_path)).first()
+    assert (got["rows"], got["days"], got["exact_repeats"], got["versions"], got["null_cells_p_mean"]) == (4, 1, 1, 2, 0)
