@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchment.columns import WEATHER_VARS
 from catchment.operators.dedup import latest_per_key
+from catchment.session import run_folder
 from catchment.sources.sinks import stage_table
 from catchment.sources.tables import nan_to_null
 from catchment.sql import run
@@ -37,9 +38,21 @@ def upsert_latest(stored: DataFrame, batch: DataFrame, keys: tuple[str, ...] = (
       GROUP BY {key_sql}""", s=stored, b=clean)
 
 
+def merge_touched_years(stored: DataFrame, batch: DataFrame, touched: DataFrame) -> DataFrame:
+    """``stored`` with the batch merged in, where ``touched`` holds each ``basin_id`` and ``year`` of the batch.
+
+    Only the touched years are shuffled and merged; all others are passed on as they are."""
+    same_year = "JOIN {t} t ON s.basin_id = t.basin_id AND year(s.date) = t.year"
+    merged = upsert_latest(run(f"SELECT s.* FROM {{s}} s LEFT SEMI {same_year}", s=stored, t=touched), batch)
+    others = run(f"SELECT s.* FROM {{s}} s LEFT ANTI {same_year}", s=stored, t=touched)
+    return others.select(*DAILY_COLUMNS).unionAll(merged.select(*DAILY_COLUMNS))
+
+
 def merge_into_stored(spark: SparkSession, stored_path: str, batch: DataFrame, out_path: str) -> DataFrame:
     """Apply one batch to the stored daily table at ``stored_path`` and write the new version
     to ``out_path`` (a new folder; earlier versions are left in place)."""
     stored = spark.read.parquet(stored_path)
-    return stage_table(spark, upsert_latest(stored, batch).select(*DAILY_COLUMNS), out_path,
-                       sort_within=["basin_id", "date"])
+    years = run("SELECT DISTINCT basin_id, year(date) AS year FROM {b} WHERE basin_id IS NOT NULL AND date IS NOT NULL", b=batch)
+    # Read back from files, the years have a known size, and Spark broadcasts them unless they are many.
+    touched = stage_table(spark, years, run_folder(spark, "touched-years"))
+    return stage_table(spark, merge_touched_years(stored, batch, touched), out_path, sort_within=["basin_id", "date"])

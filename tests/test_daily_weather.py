@@ -1,10 +1,11 @@
-"""Cleaning and checking daily weather.  All small tables are made up."""
+"""Daily weather is shuffled once, and late deliveries only touch their own years.  All rows are made up."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from catchment.columns import WEATHER_VARS
+from catchment.operators.upsert import merge_into_stored, merge_touched_years
 from catchment.plans import weather
 from catchment.sources.tables import SCHEMAS
 
@@ -36,3 +37,18 @@ def test_rows_that_differ_in_which_value_is_missing_are_no_repeats(spark, tmp_pa
     rows.write.parquet(str(tmp_path / "meteo_daily.parquet"))
     got = weather.daily_weather_quality(spark, str(tmp_path)).first()
     assert (got["rows"], got["days"], got["exact_repeats"], got["versions"], got["null_cells_p_mean"]) == (4, 1, 1, 2, 0)
+
+
+def test_late_days_replace_only_older_ones(spark, tmp_path, capsys):
+    one, two, other = dt.date(2000, 1, 1), dt.date(2000, 1, 2), dt.date(2001, 1, 1)
+    stored = delivered(spark, [("A", one, 1.0, 1.0, 5), ("A", two, 2.0, 2.0, 5), ("A", other, 3.0, 3.0, 5), ("B", one, 4.0, 4.0, 5)])
+    weather.clean_daily(stored).select(*weather.DAILY_COLUMNS).write.parquet(str(tmp_path / "v0"))
+    late = delivered(spark, [("A", one, 9.0, None, 6), ("A", two, 9.0, 9.0, 4), ("C", one, 5.0, 5.0, 1), ("C", one, 5.0, 5.0, 1), (None, one, 1.0, 1.0, 9)])
+    rows = merge_into_stored(spark, str(tmp_path / "v0"), late, str(tmp_path / "v1")).collect()
+    assert sorted((r.basin_id, r.date, r.p_mean, r.t_mean) for r in rows) == [
+        ("A", one, 9.0, None), ("A", two, 2.0, 2.0), ("A", other, 3.0, 3.0), ("B", one, 4.0, 4.0), ("C", one, 5.0, 5.0)]
+
+    spark.createDataFrame([("A", 2000), ("C", 2000)], "basin_id string, year int").write.parquet(str(tmp_path / "touched"))
+    merge_touched_years(spark.read.parquet(str(tmp_path / "v0")), late, spark.read.parquet(str(tmp_path / "touched"))).explain()
+    untouched = capsys.readouterr().out.split("LeftAnti")[1].split("LeftSemi")[0].split("Aggregate")[0]
+    assert "Exchange hashpartitioning" not in untouched
