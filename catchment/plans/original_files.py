@@ -37,7 +37,7 @@ def load_weather_files(spark: SparkSession, folder: str, requested: DataFrame, o
     ``<out>/report``.
     """
     requested = materialize(requested.select("basin_id").filter("basin_id IS NOT NULL").distinct())
-    rows = run("SELECT f.*, IF(line = 0, 'files', 'days') AS part FROM {f} f LEFT SEMI JOIN {r} r ON f.basin_id = r.basin_id "
+    rows = run("SELECT /*+ BROADCAST(r) */ f.*, IF(line = 0, 'files', 'days') AS part FROM {f} f LEFT SEMI JOIN {r} r ON f.basin_id = r.basin_id "
                "WHERE line = 0 OR has_time", f=read_entity_files(spark, folder, WEATHER_VARS), r=requested)
     # One pass over the files writes their headers and their days side by side.
     written = stage_table(spark, rows, f"{out}/weather", partition_by=["part"])
@@ -75,6 +75,6 @@ def build_panel_from_files(spark: SparkSession, flow_file: str, weather_folder:
     qualified = materialize(qualified_from_flow(flow).select("basin_id"))
     days, _ = load_weather_files(spark, weather_folder, qualified, out)
     # Where a file repeats a day, its last line counts.
-    daily = latest_per_key(days.filter("date IS NOT NULL"), ["basin_id", "date"], "line", WEATHER_VARS)
+    daily = latest_per_key(days.filter("date IS NOT NULL"), ["basin_id", "date"], "line", WEATHER_VARS, together=["basin_id"])
     panel = complete_panel(flow, weekly_from_daily(daily, daily_bounds(days)), panel_static(spark, source_dir))
     return stage_table(spark, panel, f"{out}/panel", partition_by=["year"], sort_within=["basin_id", "date"])
