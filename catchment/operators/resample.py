@@ -44,6 +44,9 @@ def resample_weekly(
     Only weeks whose Sunday label lies in ``[start, end]`` are kept.  Days
     that cannot reach a kept week are filtered before the shuffle, so the
     date filter reaches the scan.
+
+    Empty weeks are spelled out last.  A table of all weeks made from ``bounds``
+    looks as small as these to Spark, which would then broadcast it.
     """
     k, d = q(key), q(date)
     lo_label = first_sunday_on_or_after(start) if start else None
@@ -58,16 +61,22 @@ def resample_weekly(
         last = f"least({last}, {lit(hi_label)})"
     aggs = [f"CASE WHEN count({q(c)}) >= {min_count} THEN sum({q(c)}) END AS {q(c)}" for c in sums]
     aggs += [f"avg({q(c)}) AS {q(c)}" for c in means]
+    values = sums + means
     query = f"""
     WITH weekly AS (
       SELECT {k}, {week_end_sql(d)} AS {d}, {', '.join(aggs)}
       FROM {{daily}} WHERE {' AND '.join(day_filter)}
       GROUP BY {k}, {week_end_sql(d)}
-    ), spine AS (
-      SELECT {k}, explode(sequence(lo, hi, INTERVAL 7 DAYS)) AS {d}
-      FROM (SELECT {k}, {first} AS lo, {last} AS hi FROM {{bounds}}) WHERE lo <= hi
+    ), held AS (
+      SELECT b.{k}, b.lo, b.hi, w.{d} AS _week, {cols(values, 'w')},
+             lag(w.{d}) OVER weeks AS _before, lead(w.{d}) OVER weeks AS _after
+      FROM (SELECT {k}, {first} AS lo, {last} AS hi FROM {{bounds}}) b
+      LEFT JOIN weekly w ON b.{k} = w.{k} AND w.{d} BETWEEN b.lo AND b.hi
+      WHERE b.lo <= b.hi
+      WINDOW weeks AS (PARTITION BY b.{k} ORDER BY w.{d})
     )
-    SELECT s.{k}, s.{d}, {cols(sums + means, 'w')}
-    FROM spine s LEFT JOIN weekly w ON s.{k} = w.{k} AND s.{d} = w.{d}
+    -- Each week with days brings the empty ones after it, the first also those before it.
+    SELECT {k}, {d}, {', '.join(f'IF({d} = _week, {q(c)}, NULL) AS {q(c)}' for c in values)}
+    FROM (SELECT *, explode(sequence(IF(_before IS NULL, lo, _week), coalesce(date_sub(_after, 7), hi), INTERVAL 7 DAYS)) AS {d} FROM held)
     """
     return run(query, daily=daily, bounds=bounds)

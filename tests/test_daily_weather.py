@@ -52,3 +52,21 @@ def test_late_days_replace_only_older_ones(spark, tmp_path, capsys):
     merge_touched_years(spark.read.parquet(str(tmp_path / "v0")), late, spark.read.parquet(str(tmp_path / "touched"))).explain()
     untouched = capsys.readouterr().out.split("LeftAnti")[1].split("LeftSemi")[0].split("Aggregate")[0]
     assert "Exchange hashpartitioning" not in untouched
+
+
+def test_empty_weeks_are_filled_without_a_join_against_all_weeks(spark, capsys):
+    sunday = dt.date(1999, 12, 26)
+    day = lambda weeks: sunday + dt.timedelta(weeks=weeks)
+    daily = weather.clean_daily(delivered(spark, [("A", day(2), 1.0, 2.0, 1), ("A", day(4), 1.0, 4.0, 1), ("B", day(0), 1.0, 1.0, 1)]))
+    # C has no day left between its first and its last one.
+    bounds = spark.createDataFrame([("A", day(0), day(5)), ("B", day(0), day(0)), ("C", day(1), day(2))],
+                                   "basin_id string, first_day date, last_day date")
+    weeks = weather.weekly_from_daily(daily, bounds)
+    assert sorted((r.basin_id, r.date, r.t_mean) for r in weeks.collect() if r.t_mean) == [
+        ("A", day(2), 2.0), ("A", day(4), 4.0), ("B", day(0), 1.0)]
+    assert sorted((r.basin_id, r.date) for r in weeks.collect()) == [
+        *(("A", day(i)) for i in range(6)), ("B", day(0)), ("C", day(1)), ("C", day(2))]
+
+    weeks.filter("t_mean IS NOT NULL").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("explode") < plan.index("Join")  # a plan's last step is printed first
