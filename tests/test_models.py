@@ -80,3 +80,18 @@ def test_forecaster_search_runs_twenty_trials_of_full_length(spark, monkeypatch)
     log = forecast.tune_forecaster(spark, "").toPandas()
     assert tried == [fc.DEFAULT_PARAMS["maxIter"]] * 20
     assert log.loc[log["is_best"], "trial"].tolist() == [19]
+
+
+def test_forecaster_search_fits_each_setting_once(spark, monkeypatch):
+    fits = []
+
+    class Learner:  # stands in for the fits, which take long
+        def fit(self, train):
+            fits.append(train)
+
+    monkeypatch.setattr(forecast, "prepared", lambda *args: (None, None, None))
+    monkeypatch.setattr(forecast, "_splits", lambda samples: (None, None, None))
+    monkeypatch.setattr(fc, "learner", lambda params: Learner())
+    monkeypatch.setattr(fc, "loss_history", lambda *args: [(1, 0.5, 0.5), (2, 0.4, 0.7)])
+    log = forecast.tune_forecaster(spark, "", n_trials=3).toPandas()
+    assert len(fits) == 3 and set(log["best_iteration"]) == {1}
