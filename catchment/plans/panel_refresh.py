@@ -41,12 +41,27 @@ def qualified_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(run("SELECT * FROM {f} WHERE basin_id IN (SELECT basin_id FROM {q})", f=flow, q=qualified_from_flow(flow)))
 
 
+def of_basins(rows: DataFrame, basins: DataFrame) -> DataFrame:
+    """The rows whose basin is in ``basins``.
+
+    ``basins`` has one row per basin, so it is sent to every task, and the rows are not shuffled to find their basin."""
+    return run("SELECT /*+ BROADCAST(b) */ r.* FROM {r} r LEFT SEMI JOIN {b} b ON r.basin_id = b.basin_id", r=rows, b=basins)
+
+
+def in_years(rows: DataFrame, touched: DataFrame, year: str) -> DataFrame:
+    """The rows whose basin and ``year`` (an expression) are in ``touched``, which has one row per basin with its ``years``.
+
+    As in :func:`of_basins`, the rows are not shuffled."""
+    return run(f"SELECT /*+ BROADCAST(t) */ r.* FROM {{r}} r LEFT SEMI JOIN {{t}} t ON r.basin_id = t.basin_id AND array_contains(t.years, {year})",
+               r=rows, t=touched)
+
+
 def store_panel(spark: SparkSession, source_dir: str, deliveries: DataFrame, store: str) -> DataFrame:
     """Build the panel from these weather deliveries and the other tables of ``source_dir`` in a new store."""
     write_parquet(keyed_deliveries(deliveries), f"{store}/deliveries/version=0")
     held = spark.read.schema(deliveries.schema).parquet(f"{store}/deliveries/version=0")
     flow = qualified_flow(spark, source_dir)
-    wanted = run("SELECT d.* FROM {d} d LEFT SEMI JOIN {f} f ON d.basin_id = f.basin_id", d=held, f=flow)
+    wanted = of_basins(held, flow.select("basin_id").distinct())
     panel = complete_panel(flow, weekly_from_daily(clean_daily(wanted), daily_bounds(wanted)), panel_static(spark, source_dir))
     write_parquet(panel, f"{store}/weeks/version=0", sort_within=["basin_id", "date"])
     write_parquet(spark.createDataFrame([], "basin_id string, year int"), f"{store}/replaced/version=0")
@@ -109,19 +124,16 @@ def refresh_stored_panel(spark: SparkSession, source_dir: str, store: str, late:
     write_parquet(late, f"{store}/deliveries/version={version}")
     late = spark.read.schema(late.schema).parquet(f"{store}/deliveries/version={version}")
     flow = qualified_flow(spark, source_dir)
-    basins = materialize(run("SELECT DISTINCT l.basin_id FROM {l} l LEFT SEMI JOIN {f} f ON l.basin_id = f.basin_id", l=late, f=flow))
-    everything = run("SELECT d.* FROM {d} d LEFT SEMI JOIN {b} b ON d.basin_id = b.basin_id",
-                     d=_versions(spark, store, "deliveries", _ddl(late)), b=basins)
+    basins = materialize(of_basins(late.select("basin_id").distinct(), flow.select("basin_id").distinct()))
+    everything = of_basins(_versions(spark, store, "deliveries", _ddl(late)), basins)
     bounds = materialize(daily_bounds(everything))
-    touched = materialize(run("SELECT t.* FROM {t} t LEFT SEMI JOIN {b} b ON t.basin_id = b.basin_id", b=basins,
-                              t=touched_years(late, daily_bounds(everything.filter(f"version < {version}")), bounds)))
+    years = touched_years(of_basins(late, basins), daily_bounds(everything.filter(f"version < {version}")), bounds)
+    touched = materialize(run("SELECT basin_id, collect_set(year) AS years FROM {y} GROUP BY basin_id", y=years))
 
-    days = run(f"SELECT d.* FROM {{d}} d LEFT SEMI JOIN {{t}} t ON d.basin_id = t.basin_id AND year({week_end_sql('d.date')}) = t.year",
-               d=everything, t=touched)
-    weeks = run("SELECT f.* FROM {f} f LEFT SEMI JOIN {t} t ON f.basin_id = t.basin_id AND year(f.date) = t.year", f=flow, t=touched)
+    days = in_years(everything, touched, f"year({week_end_sql('r.date')})")
+    weeks = in_years(flow, touched, "year(r.date)")
     new = materialize(complete_panel(weeks, weekly_from_daily(clean_daily(days), bounds), panel_static(spark, source_dir)))
-    old = run("SELECT p.* FROM {p} p LEFT SEMI JOIN {t} t ON p.basin_id = t.basin_id AND p.year = t.year",
-              p=read_stored_panel(spark, store), t=touched)
+    old = in_years(read_stored_panel(spark, store), touched, "r.year")
     changes = materialize(panel_changes(old, new))
     replaced = run("SELECT DISTINCT basin_id, CAST(year(date) AS INT) AS year FROM {c}", c=changes)
     write_parquet(run("SELECT n.* FROM {n} n LEFT SEMI JOIN {r} r ON n.basin_id = r.basin_id AND n.year = r.year", n=new, r=replaced),

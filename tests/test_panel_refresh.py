@@ -45,6 +45,20 @@ def test_refreshed_panel_equals_a_rebuild(spark, small, tmp_path):
     assert differences(panel_refresh.read_stored_panel(spark, store), full) == {}
 
 
+def test_days_are_not_shuffled_to_pick_basins_and_years(spark):
+    rows = spark.createDataFrame([("a", 2001), ("a", 2002), ("b", 2001), ("c", 2002), (None, 2001)], "basin_id string, year int")
+    touched = spark.createDataFrame([("a", [2002, 2005]), ("c", [2001])], "basin_id string, years array<int>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if no table were small
+    try:
+        for picked, want in ((panel_refresh.of_basins(rows, touched), [("a", 2001), ("a", 2002), ("c", 2002)]),
+                             (panel_refresh.in_years(rows, touched, "r.year"), [("a", 2002)])):
+            assert sorted(map(tuple, picked.collect())) == want
+            assert "hashpartitioning" not in picked._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_jobs_read_a_stored_panel(spark, small, tmp_path):
     build_weekly_panel(spark, small, str(tmp_path))
     stored = panel_census(spark, small, stored_panel=str(tmp_path / "panel"))
