@@ -10,7 +10,7 @@ from catchment.columns import WEATHER_VARS
 from catchment.operators.dedup import latest_per_key
 from catchment.plans.flow import qualified_from_flow
 from catchment.plans.panel import complete_panel, panel_static
-from catchment.plans.weather import daily_bounds, weekly_from_daily
+from catchment.plans.weather import basin_tasks, daily_bounds, weekly_from_daily
 from catchment.session import materialize, prepare, run_folder
 from catchment.sources.files import read_entity_files, read_wide_series
 from catchment.sources.sinks import stage_table, write_parquet
@@ -75,6 +75,7 @@ def build_panel_from_files(spark: SparkSession, flow_file: str, weather_folder:
     qualified = materialize(qualified_from_flow(flow).select("basin_id"))
     days, _ = load_weather_files(spark, weather_folder, qualified, out)
     # Where a file repeats a day, its last line counts.
-    daily = latest_per_key(days.filter("date IS NOT NULL"), ["basin_id", "date"], "line", WEATHER_VARS, together=["basin_id"])
+    daily = latest_per_key(days.filter("date IS NOT NULL"), ["basin_id", "date"], "line", WEATHER_VARS, together=["basin_id"],
+                           tasks=basin_tasks(qualified))
     panel = complete_panel(flow, weekly_from_daily(daily, daily_bounds(days)), panel_static(spark, source_dir))
     return stage_table(spark, panel, f"{out}/panel", partition_by=["year"], sort_within=["basin_id", "date"])

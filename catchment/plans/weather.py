@@ -17,6 +17,7 @@ from catchment.sql import q, run
 PANEL_START = dt.date(1950, 1, 1)
 PANEL_END = dt.date(2020, 12, 31)
 WEEKLY_MEAN_VARS = [v for v in WEATHER_VARS if v not in WEEKLY_SUM_VARS]
+BASINS_PER_TASK = 5
 DAILY_COLUMNS = ["basin_id", "date"] + WEATHER_VARS + ["delivered_at"]
 
 
@@ -25,9 +26,14 @@ def keyed_deliveries(raw: DataFrame) -> DataFrame:
     return raw.filter("basin_id IS NOT NULL AND date IS NOT NULL")
 
 
-def clean_daily(raw: DataFrame) -> DataFrame:
+def clean_daily(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per basin and day: the latest delivery wins (NaN is already NULL)."""
-    return latest_per_key(keyed_deliveries(raw), ["basin_id", "date"], "delivered_at", WEATHER_VARS, together=["basin_id"])
+    return latest_per_key(keyed_deliveries(raw), ["basin_id", "date"], "delivered_at", WEATHER_VARS, together=["basin_id"], tasks=tasks)
+
+
+def basin_tasks(basins: DataFrame) -> int:
+    """So many tasks that each holds the days of about ``BASINS_PER_TASK`` basins, however many there are."""
+    return 1 + basins.select("basin_id").distinct().count() // BASINS_PER_TASK
 
 
 def daily_bounds(raw: DataFrame) -> DataFrame:

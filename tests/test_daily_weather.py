@@ -22,6 +22,14 @@ def delivered(spark, rows):
     return spark.createDataFrame(full, SCHEMAS["meteo_daily"])
 
 
+def test_tasks_follow_the_number_of_basins(spark):
+    raw = delivered(spark, [(f"b{i}", dt.date(2001, 1, 1), float(hour), 2.0, hour) for i in range(23) for hour in (1, 2)])
+    assert weather.basin_tasks(raw) == 5
+    days = weather.clean_daily(raw, weather.basin_tasks(raw))
+    assert days.rdd.getNumPartitions() == 5
+    assert sorted((r.basin_id, r.p_mean) for r in days.collect()) == sorted((f"b{i}", 2.0) for i in range(23))
+
+
 def test_days_and_weeks_share_one_shuffle(spark, small, capsys):
     days = weather.clean_daily(weather.load_daily(spark, small))
     days.groupBy("basin_id", "date").count().groupBy("basin_id").count().explain()
