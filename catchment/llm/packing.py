@@ -136,8 +136,7 @@ def pack_texts(df: DataFrame, tokenizer_file: str, text: str = "text", window: i
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text))
             for lo, hi in slices(texts, slice_bytes):
-                words = [(t or "").encode().split() for t in texts.slice(lo, hi - lo).to_pylist()]
-                ids, offsets = vocabulary.texts(words)
+                ids, offsets = encode_parts(vocabulary, texts.slice(lo, hi - lo))
                 piece = cut_pieces(np.diff(offsets) + 1, window)
                 sequence_of, offset, used = arrange(piece["length"], window)
                 data = ids.astype("<u4").tobytes()
@@ -158,6 +157,19 @@ def pack_texts(df: DataFrame, tokenizer_file: str, text: str = "text", window: i
     return rest.mapInArrow(run, schema)
 
 
+def encode_parts(vocabulary: PieceIds, texts: pa.Array, part_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, end to end, and the offsets of each text.
+
+    Only the ids stay in memory: words and their numbers take ten times the text's size, so they are made for about
+    ``part_bytes`` of text at a time."""
+    parts, lengths = [], []
+    for lo, hi in slices(texts, part_bytes):
+        ids, offsets = vocabulary.texts([(t or "").encode().split() for t in texts.slice(lo, hi - lo).to_pylist()])
+        parts.append(ids)
+        lengths.append(np.diff(offsets))
+    return np.concatenate(parts), np.append(0, np.cumsum(np.concatenate(lengths)))
+
+
 def cut_pieces(tokens: np.ndarray, window: int) -> dict[str, np.ndarray]:
     """Pieces of documents with these token counts: whole windows, then the rest."""
     counts = -(-tokens // window)
